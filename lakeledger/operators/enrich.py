@@ -93,3 +93,65 @@ def gold_transactions(
         enriched, products.select("product_id", "product_name", "product_category"), "product_id", broadcast_lookups
     )
     return enriched.select(*GOLD_COLUMNS)
+
+
+# --- the wide table as the incremental runs leave it ----------------------------
+
+_FROM, _TO = "_valid_from", "_valid_to"
+
+
+def _in_force(day, frm, to):
+    """The version valid from ``frm`` (inclusive) to ``to`` (exclusive, NULL
+    for open) is in force on ``day``."""
+    return (frm <= day) & (to.isNull() | (day < to))
+
+
+def gold_as_of(
+    fact: DataFrame,
+    account_versions: DataFrame,
+    customer_versions: DataFrame,
+    branches: DataFrame,
+    products: DataFrame,
+    delivery: str = "delivery_date",
+) -> DataFrame:
+    """The wide table where each fact row is enriched with the dimensions as
+    they stood after the delivery that admitted it.
+
+    ``fact`` carries its admitting ``delivery``. ``account_versions`` and
+    ``customer_versions`` hold dimension rows with the interval of deliveries
+    they were in force (``_valid_from``/``_valid_to``); ``branches`` and
+    ``products`` carry the delivery that appended each row. Every join is an
+    equi-join on the key plus an interval test, so each fact row meets only
+    its key's few versions; branch and product lookups are broadcast.
+    """
+    cur = current_customers(customer_versions)
+    c, a = cur.alias("c"), account_versions.alias("a")
+    pairs = c.join(
+        a,
+        (F.col("c.customer_id") == F.col("a.customer_id"))
+        & (F.col(f"c.{_FROM}") < F.coalesce(F.col(f"a.{_TO}"), F.lit("9999-12-31").cast("date")))
+        & (F.col(f"a.{_FROM}") < F.coalesce(F.col(f"c.{_TO}"), F.lit("9999-12-31").cast("date"))),
+        "inner",
+    ).select(
+        F.col("a.account_id").alias("_account_id"),
+        F.col("a.customer_id"),
+        F.col("c.first_name"), F.col("c.last_name"), F.col("c.risk_rating"), F.col("c.country"),
+        F.col("a.account_type"),
+        F.greatest(F.col(f"c.{_FROM}"), F.col(f"a.{_FROM}")).alias("_p_from"),
+        F.least(F.col(f"c.{_TO}"), F.col(f"a.{_TO}")).alias("_p_to"),
+    )
+    f = fact.select(
+        "transaction_id", "account_id", "product_id", "branch_id", "transaction_date", "amount",
+        "transaction_type", "channel", F.col(delivery).alias("_day"),
+    )
+    day = F.col("_day")
+    enriched = f.join(
+        pairs, (F.col("account_id") == F.col("_account_id")) & _in_force(day, F.col("_p_from"), F.col("_p_to")), "left"
+    )
+    b = broadcast_if_small(branches.filter(F.col("branch_id").isNotNull()).select(
+        F.col("branch_id").alias("_branch_id"), "branch_name", "region", F.col(delivery).alias("_b_day")))
+    enriched = enriched.join(b, (F.col("branch_id") == F.col("_branch_id")) & (F.col("_b_day") <= day), "left")
+    p = broadcast_if_small(products.filter(F.col("product_id").isNotNull()).select(
+        F.col("product_id").alias("_product_id"), "product_name", "product_category", F.col(delivery).alias("_p_day")))
+    enriched = enriched.join(p, (F.col("product_id") == F.col("_product_id")) & (F.col("_p_day") <= day), "left")
+    return enriched.select(*GOLD_COLUMNS)

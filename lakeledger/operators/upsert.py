@@ -156,3 +156,35 @@ def scd1_timeline(history: DataFrame, key: str) -> DataFrame:
     keys = history.filter(F.col(key).isNotNull()).select(key, DELIVERY).distinct()
     prior = F.lag(DELIVERY).over(Window.partitionBy(key).orderBy(DELIVERY))
     return keys.withColumn("_update", prior.isNotNull())
+
+
+# --- versions in force over time -------------------------------------------------
+
+VALID_FROM, VALID_TO = "_valid_from", "_valid_to"
+
+
+def scd1_versions(history: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """Each key's row after every delivery holding it, with the deliveries it
+    stays in force: from that delivery up to the key's next one."""
+    others = [c for c in cols if c != key]
+    per = history.filter(F.col(key).isNotNull()).groupBy(key, DELIVERY).agg(F.max(F.struct(*others)).alias("_w"))
+    nxt = F.lead(DELIVERY).over(Window.partitionBy(key).orderBy(DELIVERY))
+    return per.select(key, *[F.col(f"_w.{c}").alias(c) for c in others],
+                      F.col(DELIVERY).alias(VALID_FROM), nxt.alias(VALID_TO))
+
+
+def current_row_versions(history: DataFrame, key: str, cols: list[str], flag: str) -> DataFrame:
+    """The rows reading current after each delivery of a key, with the
+    deliveries they stay in force (see :func:`current_row_restate`)."""
+    others = [c for c in cols if c != key]
+    rows = distinct_history(history, key, cols, flag)
+    tl = current_row_timeline(rows, key, cols).withColumn(
+        VALID_TO, F.lead(DELIVERY).over(Window.partitionBy(key).orderBy(DELIVERY))
+    )
+    inserted = rows.filter(F.col(_CUR)).join(
+        tl.filter(F.col("_insert") & (F.col("_n") > 0)).select(key, DELIVERY, VALID_TO), [key, DELIVERY]
+    ).select(*cols, F.col(DELIVERY).alias(VALID_FROM), VALID_TO)
+    matched = tl.filter(~F.col("_insert") & F.col("_w._cur")).select(
+        key, "_w", DELIVERY, VALID_TO, F.explode(F.sequence(F.lit(1), F.col("_c").cast("int"))).alias("_copy")
+    ).select(key, *[F.col(f"_w.{c}").alias(c) for c in others], F.col(DELIVERY).alias(VALID_FROM), VALID_TO)
+    return inserted.unionByName(matched)

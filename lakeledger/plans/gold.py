@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeledger.operators import enrich
-from lakeledger.plans.silver import Silver
+from lakeledger.operators.dedup import admitted_facts
+from lakeledger.operators.upsert import current_row_versions, scd1_versions
+from lakeledger.plans.silver import Silver, typed_feed
+from lakeledger.sources.feeds import ROW_TAG
+from lakeledger.spec import ACCOUNTS, BRANCHES, CUSTOMERS, DELIVERY, PRODUCTS, TRANSACTIONS, require_not_null
 
 
 def gold_from_silver(silver: Silver, broadcast_lookups: bool | None = None) -> DataFrame:
@@ -34,3 +38,15 @@ def customer_accounts_flat(spark: SparkSession, folder: str) -> DataFrame:
 def customers_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension sorted by customer id, for inspection."""
     return Silver(spark, folder).customers.orderBy("customer_id")
+
+
+def gold_transactions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table as the per-delivery incremental runs append it: each
+    admitted fact row enriched with the dimensions as they stood after its
+    delivery, never restated later. Computed in one pass from the feeds."""
+    fact = admitted_facts(typed_feed(spark, folder, TRANSACTIONS, tag=True), TRANSACTIONS, tag=ROW_TAG)
+    accounts = scd1_versions(typed_feed(spark, folder, ACCOUNTS), ACCOUNTS.key, ACCOUNTS.names)
+    customers = current_row_versions(typed_feed(spark, folder, CUSTOMERS), CUSTOMERS.key, CUSTOMERS.names, CUSTOMERS.flag)
+    branches = require_not_null(typed_feed(spark, folder, BRANCHES), BRANCHES.required)
+    products = require_not_null(typed_feed(spark, folder, PRODUCTS), PRODUCTS.required)
+    return enrich.gold_as_of(fact, accounts, customers, branches, products, DELIVERY)
