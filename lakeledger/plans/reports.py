@@ -174,20 +174,6 @@ def product_category_share(spark: SparkSession, folder: str) -> DataFrame:
     return per.withColumn("share", share)
 
 
-def customer_transaction_lookup(spark: SparkSession, folder: str, customer_id: int | None = None) -> DataFrame:
-    """Every wide-table row of one customer, repeats included.
-
-    Without ``customer_id`` the customer with the most wide-table rows is used.
-    """
-    g = _gold(spark, folder)
-    if customer_id is None:
-        busiest = g.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-        target = busiest.select(F.max_by("customer_id", F.struct("n", F.col("customer_id")))).scalar()
-    else:
-        target = F.lit(customer_id)
-    return g.filter(F.col("customer_id") == target)
-
-
 # --- silver reports ------------------------------------------------------------
 
 

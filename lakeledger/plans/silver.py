@@ -42,6 +42,12 @@ def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return admitted_facts(typed, TRANSACTIONS, tag=ROW_TAG).select(*TRANSACTIONS.names)
 
 
+def silver_transactions_with_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact with the delivery that admitted each row."""
+    typed = typed_feed(spark, folder, TRANSACTIONS, tag=True)
+    return admitted_facts(typed, TRANSACTIONS, tag=ROW_TAG).select(*TRANSACTIONS.names, DELIVERY)
+
+
 def silver_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts at their latest delivered state (SCD type 1)."""
     return scd1_restate(typed_feed(spark, folder, ACCOUNTS), ACCOUNTS.key, ACCOUNTS.names)

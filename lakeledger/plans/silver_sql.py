@@ -126,3 +126,8 @@ SILVER_ACCOUNTS_SQL = f"WITH {ACCOUNTS_CTE}\nSELECT * FROM dim_accounts"
 SILVER_CUSTOMERS_SQL = f"WITH {CUSTOMERS_CTE}\nSELECT * FROM dim_customer"
 SILVER_BRANCHES_SQL = f"WITH {BRANCH_CTE}\nSELECT * FROM dim_branch"
 SILVER_PRODUCTS_SQL = f"WITH {PRODUCT_CTE}\nSELECT * FROM dim_product"
+
+FACT_DATE_RANGE_SCAN_SQL = (
+    f"WITH {FACT_CTE}\nSELECT {FACT_COLUMNS} FROM fact\n"
+    "WHERE transaction_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'"
+)

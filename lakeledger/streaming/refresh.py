@@ -52,7 +52,7 @@ def load_silver(spark: SparkSession, wh: Warehouse, specs: tuple[FeedSpec, ...]
     queries = [silver.start_load(spark, wh, s) for s in specs]
     await_all(queries, report)
     for q in queries:
-        if q.name == f"silver_{TRANSACTIONS.feed}":
+        if q.name == f"silver_{TRANSACTIONS.silver_table}":
             report.late_dropped = silver.late_rows_dropped(q)
     if compact_to is not None and TRANSACTIONS in specs:
         from lakeledger.operators.layout import compact_table

@@ -45,30 +45,40 @@ def raw_stream(spark: SparkSession, wh: Warehouse, spec: FeedSpec, max_files: in
     return reader.parquet(storage.ensure_dir(spark, wh.raw(spec)))
 
 
-def _sink(df: DataFrame, wh: Warehouse, spec: FeedSpec, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
+def _sink(df: DataFrame, wh: Warehouse, spec: FeedSpec, partition_by: tuple[str, ...] = (),
+          target: str | None = None) -> StreamingQuery:
+    name = target or spec.silver_table
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
-        .option("checkpointLocation", wh.checkpoint("silver", spec.feed))
+        .option("checkpointLocation", wh.checkpoint("silver", name))
         .trigger(availableNow=True)
-        .queryName(f"silver_{spec.feed}")
+        .queryName(f"silver_{name}")
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.start(wh.silver(spec))
+    return writer.start(wh.table("silver", name))
 
 
-def fact_query(spark: SparkSession, wh: Warehouse, spec: FeedSpec, raw: DataFrame | None = None) -> StreamingQuery:
-    """The deduplicating, late-dropping append of the fact table."""
-    raw = raw if raw is not None else raw_stream(spark, wh, spec)
+def fact_query(spark: SparkSession, wh: Warehouse, spec: FeedSpec, bounded: bool = False,
+               target: str | None = None) -> StreamingQuery:
+    """The deduplicating, late-dropping append of the fact table.
+
+    ``bounded=True`` forgets an id once its event time falls behind the
+    watermark (``dropDuplicatesWithinWatermark``), so the dedup state stays
+    the size of the late window instead of growing with every id ever seen;
+    an id re-sent with a newer date after that is admitted again. ``target``
+    names another table for such a variant.
+    """
+    raw = raw_stream(spark, wh, spec)
     typed = conform(raw.withColumn(EVENT_TIME, parse_event_time(spec.event_time)), spec, keep=(EVENT_TIME,))
-    valid = require_not_null(typed, spec.required)
-    deduped = valid.withWatermark(EVENT_TIME, f"{spec.watermark_days} days").dropDuplicates([spec.key])
+    valid = require_not_null(typed, spec.required).withWatermark(EVENT_TIME, f"{spec.watermark_days} days")
+    deduped = valid.dropDuplicatesWithinWatermark([spec.key]) if bounded else valid.dropDuplicates([spec.key])
     # The stored date is taken from the event time *after* the dedup: a
     # projection that no longer used the event time would let the optimizer
     # prune it below the dedup, which then silently stops dropping late rows.
     out = deduped.select(*[utc_date(EVENT_TIME).alias(c) if c == spec.event_time else F.col(c) for c in spec.names])
-    return _sink(out, wh, spec, spec.partition_by)
+    return _sink(out, wh, spec, spec.partition_by, target)
 
 
 def append_query(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> StreamingQuery:
@@ -81,12 +91,8 @@ def dimension_store(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> Snaps
     return SnapshotStore(wh.silver(spec), silver_schema(spark, spec))
 
 
-def upsert_query(spark: SparkSession, wh: Warehouse, spec: FeedSpec, fail_after_write: int | None = None) -> StreamingQuery:
-    """Applies each delivery to the dimension as it stood before it.
-
-    ``fail_after_write`` makes the batch with that id fail right after its
-    snapshot is written and before the batch is committed, to exercise replay.
-    """
+def upsert_query(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> StreamingQuery:
+    """Applies each delivery to the dimension as it stood before it."""
     store = dimension_store(spark, wh, spec)
     typed = conform(raw_stream(spark, wh, spec), spec)
 
@@ -101,14 +107,12 @@ def upsert_query(spark: SparkSession, wh: Warehouse, spec: FeedSpec, fail_after_
         else:
             after = scd1_upsert(before, source, spec.key)
         store.write(after, batch_id)
-        if fail_after_write is not None and batch_id == fail_after_write:
-            raise RuntimeError(f"injected failure after writing batch {batch_id}")
 
     return (
         typed.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", wh.checkpoint("silver", spec.feed))
+        .option("checkpointLocation", wh.checkpoint("silver", spec.silver_table))
         .trigger(availableNow=True)
-        .queryName(f"silver_{spec.feed}")
+        .queryName(f"silver_{spec.silver_table}")
         .start()
     )
 

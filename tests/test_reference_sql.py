@@ -9,6 +9,7 @@ from lakeledger.plans import (
     access_sql,
     gold,
     gold_sql,
+    layout,
     quality,
     quality_sql,
     reports,
@@ -42,7 +43,9 @@ CASES = [
     (reports.rolling_7day_channel_volume, reports_sql.ROLLING_7DAY_CHANNEL_VOLUME_SQL),
     (reports.customer_first_last_activity, reports_sql.CUSTOMER_FIRST_LAST_ACTIVITY_SQL),
     (reports.product_category_share, reports_sql.PRODUCT_CATEGORY_SHARE_SQL),
-    (reports.customer_transaction_lookup, reports_sql.CUSTOMER_TRANSACTION_LOOKUP_SQL),
+    (layout.customer_transaction_lookup, reports_sql.CUSTOMER_TRANSACTION_LOOKUP_SQL),
+    (layout.gold_zorder_layout, gold_sql.GOLD_TRANSACTIONS_SQL),
+    (layout.fact_date_range_scan, silver_sql.FACT_DATE_RANGE_SCAN_SQL),
     (reports.top_accounts_by_month, reports_sql.TOP_ACCOUNTS_BY_MONTH_SQL),
     (reports.dormant_accounts, reports_sql.DORMANT_ACCOUNTS_SQL),
     (reports.account_status_summary, reports_sql.ACCOUNT_STATUS_SUMMARY_SQL),
