@@ -1,8 +1,10 @@
 """Approximate reports that stay cheap at any scale.
 
-* distinct customers per branch and month use HyperLogLog++ registers
-  (``approx_count_distinct``), merged map-side, so no task ever holds the set
-  of customer ids of a group;
+* distinct customers per branch and month use DataSketches HLL sketches
+  (``hll_sketch_agg``), merged map-side, so no task ever holds the set of
+  customer ids of a group. Small groups stay in the sketch's exact list and
+  set modes; large ones have a relative error of about 0.8% at ``lg_k=14``
+  (plain HLL++ registers can collide even on groups of a dozen ids);
 * amount quantiles per product category use Greenwald-Khanna summaries
   (``percentile_approx``), which return values present in the group with a
   rank error of about ``1 / accuracy``, again merged map-side;
@@ -22,17 +24,17 @@ from lakeledger.operators.enrich import broadcast_if_small
 from lakeledger.plans.gold import gold_from_silver
 from lakeledger.plans.silver import Silver
 
-# Relative standard deviation of the distinct-count estimate (HLL++).
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size: relative standard error ~ 1.04 / sqrt(2^lg_k).
+DISTINCT_LG_K = 14
 # Greenwald-Khanna accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_customers_by_branch_month(spark: SparkSession, folder: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_customers_by_branch_month(spark: SparkSession, folder: str, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct active customers per branch and month."""
     g = gold_from_silver(Silver(spark, folder)).filter(F.col("customer_id").isNotNull())
     return g.groupBy("branch_name", month_start("transaction_date").alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("double").alias("customers_est")
     )
 
 
