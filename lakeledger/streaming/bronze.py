@@ -131,7 +131,7 @@ def feed_stream(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> Streaming
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
-        .load(wh.landing_dir(spec))
+        .load(storage.ensure_dir(spark, wh.landing_dir(spec)))
         .select("path")
     )
 
