@@ -222,3 +222,9 @@ def require_not_null(df: DataFrame, cols: tuple[str, ...] | list[str]) -> DataFr
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     return df.filter(cond)
+
+
+def stamp_load_time(df: DataFrame, name: str = "event_date", now=None) -> DataFrame:
+    """Adds the processing time as ``name`` (a fixed ``now`` makes runs
+    reproducible). Silver tables store it only when their spec lists it."""
+    return df.withColumn(name, F.current_timestamp() if now is None else F.lit(now).cast("timestamp"))

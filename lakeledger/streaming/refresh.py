@@ -65,6 +65,25 @@ def load_gold(spark: SparkSession, wh: Warehouse) -> None:
     await_all([gold.gold_query(spark, wh)])
 
 
+def publish_tables(spark: SparkSession, wh: Warehouse, database: str,
+                   specs: tuple[FeedSpec, ...] = BANKING) -> list[str]:
+    """Registers the silver and gold tables of ``wh`` in ``database``, each
+    dimension at its newest complete snapshot."""
+    from lakeledger.streaming import catalog, storage
+
+    names = []
+    for s in specs:
+        if s.load in ("scd1", "current_upsert"):
+            latest = silver.dimension_store(spark, wh, s).latest(spark)
+            if latest:
+                names.append(catalog.publish(spark, database, s.silver_table, latest))
+        elif storage.exists(spark, wh.silver(s)):
+            names.append(catalog.publish(spark, database, s.silver_table, wh.silver(s)))
+    if storage.exists(spark, wh.gold):
+        names.append(catalog.publish(spark, database, "agg_transaction_gold", wh.gold))
+    return names
+
+
 def refresh(spark: SparkSession, wh: Warehouse, specs: tuple[FeedSpec, ...] = BANKING) -> RunReport:
     """One run: raw ingest, the five silver loads, then the wide table."""
     ingest(spark, wh, specs)
