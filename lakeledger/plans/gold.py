@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeledger.operators import enrich
 from lakeledger.operators.dedup import admitted_facts
@@ -50,3 +51,32 @@ def gold_transactions_stream(spark: SparkSession, folder: str) -> DataFrame:
     branches = require_not_null(typed_feed(spark, folder, BRANCHES), BRANCHES.required)
     products = require_not_null(typed_feed(spark, folder, PRODUCTS), PRODUCTS.required)
     return enrich.gold_as_of(fact, accounts, customers, branches, products, DELIVERY)
+
+
+def _row_fingerprints(df: DataFrame) -> DataFrame:
+    """Per transaction: row count and an order-free hash of its rows."""
+    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.groupBy("transaction_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(h.cast("decimal(38,0)")).alias("fingerprint")
+    )
+
+
+def gold_restatement_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per booking day: transactions whose appended wide-table rows differ
+    from a restatement against the dimensions after the last delivery.
+
+    Appended rows keep the dimensions as they stood when the row was
+    admitted; this measures how far the served table has drifted from the
+    current dimensions. Each side is reduced to one fingerprint per
+    transaction (row count and a sum of row hashes), so no rows are gathered.
+    """
+    appended = _row_fingerprints(gold_transactions_stream(spark, folder)).alias("a")
+    restated = _row_fingerprints(gold_transactions(spark, folder)).alias("r")
+    j = appended.join(restated, ["transaction_id", "transaction_date"], "full_outer")
+    differs = ~F.col("a.rows").eqNullSafe(F.col("r.rows")) | ~F.col("a.fingerprint").eqNullSafe(F.col("r.fingerprint"))
+    return j.groupBy("transaction_date").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count(F.when(differs, F.lit(1))).alias("drifted"),
+        F.sum(F.coalesce(F.col("a.rows"), F.lit(0))).alias("appended_rows"),
+        F.sum(F.coalesce(F.col("r.rows"), F.lit(0))).alias("restated_rows"),
+    )

@@ -80,3 +80,17 @@ def test_date_range_scan_prunes_partitions(spark, scratch_dir):
     days = {r[0] for r in df.select("transaction_date").distinct().collect()}
     assert days and all(d.month == 3 for d in days)
     assert date_range_scan(spark, path, "2025-01-01", "2025-01-31").count() == 0
+
+
+def test_restatement_drift_counts_changed_transactions(spark):
+    from lakeledger.plans.gold import gold_restatement_drift, gold_transactions_stream
+
+    path = folder("sf0.001")
+    by_id_a, by_id_r = {}, {}
+    for row in gold_transactions_stream(spark, path).collect():
+        by_id_a.setdefault(row["transaction_id"], Counter())[tuple(row)] += 1
+    for row in gold_transactions(spark, path).collect():
+        by_id_r.setdefault(row["transaction_id"], Counter())[tuple(row)] += 1
+    want = sum(1 for k in set(by_id_a) | set(by_id_r) if by_id_a.get(k) != by_id_r.get(k))
+    got = gold_restatement_drift(spark, path).agg(F.sum("drifted")).first()[0]
+    assert got == want and want > 0
