@@ -37,12 +37,10 @@ class SnapshotStore:
     def _complete(self, spark: SparkSession) -> dict[int, str]:
         """Complete versions: number -> folder of its first complete attempt."""
         out: dict[int, str] = {}
-        for name in storage.list_names(spark, self.path):
-            if not name.startswith(PREFIX):
-                continue
+        for marker in storage.glob(spark, f"{self.path}/{PREFIX}*/{storage.SUCCESS}"):
+            name = marker.rstrip("/").split("/")[-2]
             number = int(name[len(PREFIX):].split(".")[0])
-            if number not in out and storage.exists(spark, f"{self.path}/{name}/{storage.SUCCESS}"):
-                out[number] = f"{self.path}/{name}"
+            out.setdefault(number, f"{self.path}/{name}")
         return out
 
     def has(self, spark: SparkSession, version: int) -> bool:

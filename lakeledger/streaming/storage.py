@@ -33,6 +33,13 @@ def ensure_dir(spark: SparkSession, path: str) -> str:
     return path
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern (one listing call)."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return sorted(str(s.getPath().toString()) for s in found) if found is not None else []
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is absent)."""
     fs, p = _fs(spark, path)
