@@ -85,8 +85,13 @@ def publish_tables(spark: SparkSession, wh: Warehouse, database: str,
 
 
 def refresh(spark: SparkSession, wh: Warehouse, specs: tuple[FeedSpec, ...] = BANKING) -> RunReport:
-    """One run: raw ingest, the five silver loads, then the wide table."""
+    """One run: raw ingest, the silver loads, then the wide table.
+
+    ``specs`` may name only the feeds that received files (the others have
+    nothing to do); the wide table is appended whenever the fact is loaded.
+    """
     ingest(spark, wh, specs)
     report = load_silver(spark, wh, specs)
-    load_gold(spark, wh)
+    if TRANSACTIONS in specs:
+        load_gold(spark, wh)
     return report
