@@ -11,7 +11,8 @@ the advisory size, so no single task writes a whole skewed partition.
 Z-order clustering maps each clustering column to a bucket of its value
 *rank* (bucket bounds from ``approxQuantile``, so skewed columns still spread
 evenly), interleaves the buckets' bits into one key, range-partitions on
-that key into the requested number of files and sorts within each file. An
+cells of that key into (at most) the requested number of files and sorts
+within each file. An
 equality filter on any one clustering column then touches few files by
 their min/max statistics, where a sort on the first column alone only helps
 filters on that column. A small manifest of per-file min/max values is
@@ -20,6 +21,7 @@ written beside the data so readers can skip whole files before opening them.
 
 from __future__ import annotations
 
+import math
 import uuid
 from functools import reduce
 
@@ -90,15 +92,29 @@ def interleave(buckets: list[Column], bits: int) -> Column:
     return reduce(lambda a, t: a.bitwiseOR(t), terms)
 
 
-def zorder(df: DataFrame, cols: list[str], n_files: int, bits: int = 8, rel_error: float = 0.001) -> DataFrame:
-    """``df`` range-partitioned into ``n_files`` along the Z-order of ``cols``."""
+def zorder(df: DataFrame, cols: list[str], n_files: int, bits: int = 8, rel_error: float = 0.001,
+           finer: int = 2) -> DataFrame:
+    """``df`` range-partitioned into at most ``n_files`` along the Z-order of ``cols``.
+
+    Files are cut at the edges of Z-order cells (the code's top
+    ``log2(n_files) + finer`` bits) rather than at arbitrary code values, so a
+    file never straddles two distant regions of the curve and its min/max
+    stay tight on every column. A cell is never split, so empty cells leave
+    fewer files than asked for.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
     keyed = df.select("*", *[order_key(F.col(c), types[c]).alias(f"_k{i}") for i, c in enumerate(cols)])
     probs = [i / (1 << bits) for i in range(1, 1 << bits)]
     bounds = keyed.approxQuantile([f"_k{i}" for i in range(len(cols))], probs, rel_error)
     buckets = [rank_bucket(F.col(f"_k{i}"), sorted(set(b))) for i, b in enumerate(bounds)]
     z = keyed.withColumn("_z", interleave(buckets, bits))
-    return z.repartitionByRange(n_files, "_z").sortWithinPartitions("_z").drop("_z", *[f"_k{i}" for i in range(len(cols))])
+    prefix = min(bits * len(cols), math.ceil(math.log2(max(n_files, 1))) + finer)
+    cells = z.withColumn("_cell", F.shiftright(F.col("_z"), bits * len(cols) - prefix))
+    return (
+        cells.repartitionByRange(n_files, "_cell")
+        .sortWithinPartitions("_z")
+        .drop("_z", "_cell", *[f"_k{i}" for i in range(len(cols))])
+    )
 
 
 def write_clustered(df: DataFrame, path: str, cols: list[str], n_files: int) -> None:
