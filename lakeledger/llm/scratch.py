@@ -1,0 +1,32 @@
+"""Intermediate tables in the shared folder that the cluster names for checkpoints."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeledger.session import checkpoint_root
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet and read back, which cuts its lineage.
+
+    A lost executor then costs only the tasks that read the table. The folder
+    is new for each call; expire old ones with the checkpoint folder's own
+    retention.
+    """
+    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    root = checkpoint_root(spark)
+    if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="lakeledger-scratch-")
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
