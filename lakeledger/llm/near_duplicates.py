@@ -29,10 +29,10 @@ SHINGLE = 5
 #: Signature values of one byte each; the first half is searched, all are compared.
 VALUES = 64
 CHUNKS, CHUNK = 8, 4
-#: With 8 chunks and one differing value allowed in each, up to 15 of 32 values may differ.
-SEARCH_DISTANCE = 2 * CHUNKS - 1
-#: Sets that share 85 % differ in 10 of 64 values on average; 24 is five deviations above.
-DISTANCE = 24
+#: With one differing value allowed in each of 8 chunks, pairs are found that differ
+#: in up to 15 of 32 values. Sets that share 80 % differ in 6 on average, and in more
+#: than 15 less than twice in ten thousand times.
+LEAST_PERCENT = 80
 
 _FACTORS = W.mix(np.arange(1001, 1001 + VALUES, dtype=np.uint64)) | np.uint64(1)
 
@@ -95,9 +95,20 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), VALUES)
 
 
-def _near_signatures(rows: pa.RecordBatch) -> Linked:
-    signs = _matrix(rows.column("signature"))
-    return lambda i, j: np.count_nonzero(signs[i] != signs[j], axis=1) <= DISTANCE
+def most_differences(percent: int) -> float:
+    """Signature values that may differ: five deviations above what is expected of linked sets."""
+    chance = (1 - percent / 100) * 255 / 256
+    return VALUES * chance + 5 * np.sqrt(VALUES * chance * (1 - chance))
+
+
+def _near_signatures(percent: int):
+    most = most_differences(percent)
+
+    def compare(rows: pa.RecordBatch) -> Linked:
+        signs = _matrix(rows.column("signature"))
+        return lambda i, j: np.count_nonzero(signs[i] != signs[j], axis=1) <= most
+
+    return compare
 
 
 def _similar_sets(percent: int):
@@ -138,14 +149,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([x.tobytes() for x in shingle_sets(batch.column("text"))], pa.binary())], ["key", "node", "shingles"])
 
 
-def groups(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = 85) -> DataFrame:
+def groups(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = LEAST_PERCENT) -> DataFrame:
     """``key, n_shingles, component_id`` of each row; the component is its smallest id.
 
     ``key`` is an integer column. ``percent`` is the least share that the common
-    shingles of two linked documents have in all of theirs, 85 or more.
+    shingles of two linked documents have in all of theirs.
     """
-    if percent < 85:
-        raise ValueError("signatures are tuned to find sets that share at least 85 %")
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"signatures find sets that share at least {LEAST_PERCENT} %")
     texts = docs.select(F.col(key).cast("bigint").alias("node"), F.col(text).alias("text"))
     described = stored(texts.mapInArrow(
         _describe, "node bigint, n_shingles bigint, one bigint, two bigint, signature binary"), "shingles")
@@ -154,7 +165,7 @@ def groups(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: in
 
     keyed = same.select(F.col("first").alias("node"), "signature").mapInArrow(
         _chunk_keys, "key bigint, node bigint, signature binary")
-    maybe = components(links_in_cells(in_cells(keyed), _near_signatures))
+    maybe = components(links_in_cells(in_cells(keyed), _near_signatures(percent)))
 
     # Only documents with a candidate partner need their full sets again.
     wanted = maybe.select(F.col("component").alias("key"), "node").hint("shuffle_hash")
@@ -169,7 +180,7 @@ def groups(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: in
         F.when(F.col("node").isNotNull(), F.coalesce("component_id", "node")).alias("component_id"))
 
 
-def one_of_each_group(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = 85) -> DataFrame:
+def one_of_each_group(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = LEAST_PERCENT) -> DataFrame:
     """The rows of ``docs`` without those that repeat a document of a smaller id."""
     found = groups(docs, text, key, percent)
     repeats = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_repeat")).distinct()
@@ -177,6 +188,6 @@ def one_of_each_group(docs: DataFrame, text: str = "text", key: str = "doc_id",
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The near-duplicate group of every document."""
+    """The near-duplicate group of every document, with links from 85 % on."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return groups(docs).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    return groups(docs, percent=85).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

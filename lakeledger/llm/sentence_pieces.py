@@ -160,24 +160,39 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL)
 
 
-def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
-    """Adds ``ids`` and ``places`` to each row; columns of these names are replaced.
+def encode(docs: DataFrame, model: str, text: str = "text", places: bool = True) -> DataFrame:
+    """Adds ``ids``, and ``places`` if asked for, to each row; columns of these names are replaced.
 
     Piece k covers the UTF-8 bytes of the text from ``places[k]`` to ``places[k + 1]``.
     """
-    docs = docs.drop(*({"ids", "places"} - {text}))
-    new = T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("places", T.ArrayType(T.LongType()))
+    new = T.StructType().add("ids", T.ArrayType(T.IntegerType()))
+    if places:
+        new = new.add("places", T.ArrayType(T.LongType()))
+    docs = docs.drop(*(set(new.names) - {text}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [encoder(model).encode(x or "") for x in batch.column(text).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([x[0] for x in found], pa.list_(pa.int32())),
-                 pa.array([x[1] for x in found], pa.list_(pa.int64()))], [*batch.schema.names, "ids", "places"])
+            columns = [pa.array([x[0] for x in found], pa.list_(pa.int32()))]
+            if places:
+                columns.append(pa.array([x[1] for x in found], pa.list_(pa.int64())))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *new.names])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *new.fields]))
 
 
+def decode(encoded: DataFrame, model: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
+    """Adds the text that each row's ids stand for; null gives an empty text."""
+    encoded = encoded.drop(*({text} - {ids}))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [encoder(model).decode(x or []) for x in batch.column(ids).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, text])
+
+    return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField(text, T.StringType())]))
+
+
 def digests(docs: DataFrame, model: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per row: its key, number of ids, digests of the ids and of the decoded text, and the bytes covered."""
 
