@@ -29,13 +29,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 
 
-def _fold_case(byte: np.ndarray) -> np.ndarray:
+def fold_case(byte: np.ndarray) -> np.ndarray:
     return np.where((byte >= 65) & (byte <= 90), byte + 32, byte)
 
 
 def _tables(separators: set[int]) -> tuple[np.ndarray, np.ndarray]:
     every = np.arange(256)
-    return _BYTE_VALUE[_fold_case(every)], np.isin(every, list(separators))
+    return _BYTE_VALUE[fold_case(every)], np.isin(every, list(separators))
 
 
 #: Words end at white space only; letter case of A-Z is ignored in hashes.
