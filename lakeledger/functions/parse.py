@@ -2,8 +2,8 @@
 
 Every function returns a JVM-side Column expression (no Python UDFs), so the
 parsing stays inside whole-stage code generation and is pushed as close to
-the scan as Catalyst allows. Values that do not parse become NULL; callers
-that must fail instead use :func:`require_parsed`.
+the scan as Catalyst allows. Values that do not parse become NULL; loads
+that must fail instead conform their feeds with ``on_error="fail"``.
 """
 
 from __future__ import annotations

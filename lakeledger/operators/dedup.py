@@ -1,6 +1,6 @@
 """Late-data and duplicate handling for the append-only fact, in batch form.
 
-The incremental fact load (``lakeledger.streaming.fact``) applies a two-day
+The incremental fact load (``lakeledger.streaming.silver``) applies a two-day
 event-time watermark and keeps the first admitted row per id, one delivery
 per micro-batch. The functions here compute exactly the same outcome for a
 whole landed history in one pass, which is how a warehouse is rebuilt or
@@ -56,7 +56,8 @@ def with_status(typed: DataFrame, spec: FeedSpec) -> DataFrame:
         .when(when_col.isNull(), F.lit(INVALID_DATE))
         .when(F.col("watermark").isNotNull() & (when_col <= F.col("watermark")), F.lit(LATE))
     )
-    return typed.join(wm, DELIVERY, "left").withColumn("status", status)
+    # One row per delivery day: small however large the feed grows.
+    return typed.join(F.broadcast(wm), DELIVERY, "left").withColumn("status", status)
 
 
 def first_admitted(candidates: DataFrame, spec: FeedSpec, order: list[str]) -> DataFrame:

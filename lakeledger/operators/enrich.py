@@ -8,7 +8,7 @@ row with NULL attributes and NULL keys never match:
   ``account_id``; adaptive execution splits a hot account's partition;
 * branches and products, small reference lists, broadcast to every task so
   the fact is never shuffled for them. The broadcast is applied only after
-  checking the lookup's row count; past the limit the join falls back to a
+  checking the lookup's size in bytes; past the limit the join falls back to a
   regular shuffle join instead of risking executor memory.
 """
 
@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.spec import GOLD_COLUMNS
+from lakeledger.streaming import storage
 
-# Largest lookup (rows) that is broadcast to the fact's tasks.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest lookup, by the size of its files, that is broadcast to the fact's tasks.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def current_customers(customers: DataFrame, flag: str = "is_current") -> DataFrame:
@@ -49,13 +50,18 @@ def flatten_customer_accounts(current: DataFrame, accounts: DataFrame) -> DataFr
     )
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` hinted for broadcast when it holds at most ``limit`` rows.
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``df``, written once, and hinted for broadcast if its files hold at most
+    ``limit`` bytes.
 
-    The count runs on the lookup only (a small scan); a larger lookup is
-    returned unhinted so the planner picks a shuffle join.
+    Its plan runs only for that write; a larger lookup is returned unhinted so
+    the planner picks a shuffle join.
     """
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+    spark = df.sparkSession
+    path = storage.new_run_folder(spark, "lookup")
+    df.write.parquet(path)
+    lookup = spark.read.schema(df.schema).parquet(path)
+    return F.broadcast(lookup) if storage.data_bytes(spark, path) <= limit else lookup
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, key: str, broadcast: bool | None = None) -> DataFrame:

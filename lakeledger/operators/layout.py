@@ -9,8 +9,8 @@ execution merge small partitions and split a hot day into several files of
 the advisory size, so no single task writes a whole skewed partition.
 
 Z-order clustering maps each clustering column to a bucket of its value
-*rank* (bucket bounds from ``approxQuantile``, so skewed columns still spread
-evenly), interleaves the buckets' bits into one key, range-partitions on
+*rank* (bucket bounds from a sample of whole values, so skewed columns still
+spread evenly), interleaves the buckets' bits into one key, range-partitions on
 cells of that key into (at most) the requested number of files and sorts
 within each file. An
 equality filter on any one clustering column then touches few files by
@@ -27,12 +27,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
 
 from lakeledger.streaming.snapshots import SnapshotStore
 
 MANIFEST = "_file_stats"
 FILE = "file"
+SAMPLE_ROWS = 20_000
 
 
 def compact_table(spark: SparkSession, source: str, dest: str, partition_by: tuple[str, ...],
@@ -58,26 +58,26 @@ def files_per_partition(spark: SparkSession, path: str, partition_col: str) -> D
     )
 
 
-def order_key(c: Column, dtype) -> Column:
-    """A numeric key with the same order as the column's values."""
-    if isinstance(dtype, StringType):
-        # The first 7 UTF-8 bytes read as a big-endian number keep the
-        # strings' byte order (ties beyond 7 bytes share a key).
-        head = F.substring(F.hex(F.encode(F.coalesce(c, F.lit("")), "UTF-8")), 1, 14)
-        return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("double")
-    if isinstance(dtype, DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, TimestampType):
-        return F.unix_micros(c).cast("double")
-    if isinstance(dtype, NumericType):
-        return c.cast("double")
-    raise TypeError(f"cannot cluster on {dtype}")
+def value_bounds(df: DataFrame, cols: list[str], buckets: int) -> list[list]:
+    """For each column, values that cut its rows into about ``buckets`` equal parts.
+
+    They are whole values from a sample of ``SAMPLE_ROWS`` rows (those with the
+    smallest hashes), so any type that Spark can order works.
+    """
+    rows = df.select(*cols, F.xxhash64(*df.columns).alias("_h")).orderBy("_h").limit(SAMPLE_ROWS).collect()
+    out = []
+    for c in cols:
+        values = sorted(r[c] for r in rows if r[c] is not None)
+        cuts = (values[len(values) * i // buckets] for i in range(1, buckets)) if values else ()
+        out.append(sorted(set(cuts)))
+    return out
 
 
-def rank_bucket(key: Column, bounds: list[float]) -> Column:
-    """Index of the first bound above ``key`` (0..len(bounds)); NULL -> 0."""
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.coalesce(F.size(F.filter(arr, lambda b: b <= key)), F.lit(0))
+def rank_bucket(value: Column, bounds: list) -> Column:
+    """How many bounds are not above ``value`` (0..len(bounds)); NULL -> 0."""
+    if not bounds:
+        return F.lit(0)
+    return F.coalesce(F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= value)), F.lit(0))
 
 
 def interleave(buckets: list[Column], bits: int) -> Column:
@@ -92,8 +92,7 @@ def interleave(buckets: list[Column], bits: int) -> Column:
     return reduce(lambda a, t: a.bitwiseOR(t), terms)
 
 
-def zorder(df: DataFrame, cols: list[str], n_files: int, bits: int = 8, rel_error: float = 0.001,
-           finer: int = 2) -> DataFrame:
+def zorder(df: DataFrame, cols: list[str], n_files: int, bits: int = 8, finer: int = 2) -> DataFrame:
     """``df`` range-partitioned into at most ``n_files`` along the Z-order of ``cols``.
 
     Files are cut at the edges of Z-order cells (the code's top
@@ -102,18 +101,14 @@ def zorder(df: DataFrame, cols: list[str], n_files: int, bits: int = 8, rel_erro
     stay tight on every column. A cell is never split, so empty cells leave
     fewer files than asked for.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    keyed = df.select("*", *[order_key(F.col(c), types[c]).alias(f"_k{i}") for i, c in enumerate(cols)])
-    probs = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = keyed.approxQuantile([f"_k{i}" for i in range(len(cols))], probs, rel_error)
-    buckets = [rank_bucket(F.col(f"_k{i}"), sorted(set(b))) for i, b in enumerate(bounds)]
-    z = keyed.withColumn("_z", interleave(buckets, bits))
+    buckets = [rank_bucket(F.col(c), b) for c, b in zip(cols, value_bounds(df, cols, 1 << bits))]
+    z = df.withColumn("_z", interleave(buckets, bits))
     prefix = min(bits * len(cols), math.ceil(math.log2(max(n_files, 1))) + finer)
     cells = z.withColumn("_cell", F.shiftright(F.col("_z"), bits * len(cols) - prefix))
     return (
         cells.repartitionByRange(n_files, "_cell")
         .sortWithinPartitions("_z")
-        .drop("_z", "_cell", *[f"_k{i}" for i in range(len(cols))])
+        .drop("_z", "_cell")
     )
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.operators.enrich import broadcast_if_small
+from lakeledger.streaming.storage import stored
 
 ALL_BRANCHES = "*"
 ADMIN = "admin"
@@ -100,11 +101,11 @@ def access_audit(gold: DataFrame, grants: DataFrame, levels: DataFrame) -> DataF
     per_user = mine.groupBy("user_name").agg(
         F.count(F.lit(1)).alias("grants"), F.max(F.col("branch_name") == ALL_BRANCHES).alias("all_branches")
     )
-    per_branch = gold.groupBy("branch_name").agg(F.count(F.lit(1)).alias("_rows"))
-    named_rows = mine.join(broadcast_if_small(per_branch), "branch_name", "inner").groupBy("user_name").agg(
+    per_branch = broadcast_if_small(gold.groupBy("branch_name").agg(F.count(F.lit(1)).alias("_rows")))
+    named_rows = mine.join(per_branch, "branch_name", "inner").groupBy("user_name").agg(
         F.sum("_rows").alias("_named")
     )
-    total = gold.select(F.count(F.lit(1))).scalar()
+    total = per_branch.select(F.coalesce(F.sum("_rows"), F.lit(0))).scalar()
     out = users.join(admin, "user_name", "left").join(per_user, "user_name", "left").join(named_rows, "user_name", "left")
     all_b = F.coalesce(F.col("all_branches"), F.lit(False))
     return out.select(
@@ -118,7 +119,7 @@ def access_audit(gold: DataFrame, grants: DataFrame, levels: DataFrame) -> DataF
 
 def stale_grants(gold: DataFrame, grants: DataFrame) -> DataFrame:
     """Grants naming no branch of the wide table, so they silently show nothing."""
-    names = gold.select("branch_name").filter(F.col("branch_name").isNotNull()).distinct()
+    names = stored(gold.select("branch_name").filter(F.col("branch_name").isNotNull()).distinct(), "branch-names")
     exact = broadcast_if_small(names.withColumnRenamed("branch_name", "_exact"))
     near = broadcast_if_small(
         names.select(F.upper(F.trim("branch_name")).alias("_near")).distinct().withColumn("_hit", F.lit(True))

@@ -43,13 +43,23 @@ def _winner_per_key(source: DataFrame, key: str, cols: list[str], prefer: list[s
 # --- SCD type 1 -------------------------------------------------------------
 
 
-def scd1_upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+def latest_rows(source: DataFrame, key: str, order_by: str | None) -> DataFrame:
+    """The rows of each key with its greatest ``order_by``; all rows without one."""
+    if order_by is None:
+        return source
+    last = source.groupBy(key).agg(F.max(order_by).alias("_last"))
+    return source.join(last, key).filter(F.col(order_by).eqNullSafe(F.col("_last"))).drop("_last")
+
+
+def scd1_upsert(target: DataFrame, source: DataFrame, key: str, order_by: str | None = None) -> DataFrame:
     """Target after one delivery: source rows replace target rows with the
     same key, other source rows are inserted, the rest of the target stays.
 
-    If the delivery holds differing rows for a key, the largest row wins.
+    With ``order_by`` only a key's latest source rows count. If differing rows
+    are left for a key, the largest row wins.
     """
     cols = target.columns
+    source = latest_rows(source, key, order_by)
     winners = _winner_per_key(source.filter(F.col(key).isNotNull()), key, cols).select(*cols)
     kept = target.join(winners.select(key), key, "left_anti").select(*cols)
     return kept.unionByName(winners)
@@ -67,13 +77,16 @@ def scd1_restate(history: DataFrame, key: str, cols: list[str]) -> DataFrame:
 # --- current-row upsert --------------------------------------------------------
 
 
-def current_row_upsert(target: DataFrame, source: DataFrame, key: str, flag: str) -> DataFrame:
+def current_row_upsert(target: DataFrame, source: DataFrame, key: str, flag: str,
+                       order_by: str | None = None) -> DataFrame:
     """Target after one delivery under the current-row rule.
 
     Identical source rows count once. Among differing source rows of a key the
-    winner is a row reading current if there is one, then the largest row.
+    winner is a row reading current if there is one, then the largest row. With
+    ``order_by`` only a key's latest source rows count.
     """
     cols = target.columns
+    source = latest_rows(source, key, order_by)
     src = source.filter(F.col(key).isNotNull()).select(*cols).distinct()
     tgt_cur = target.filter(reads_true(flag))
     tgt_old = target.filter(~reads_true(flag))

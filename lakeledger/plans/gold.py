@@ -9,7 +9,6 @@ from lakeledger.operators import enrich
 from lakeledger.operators.dedup import admitted_facts
 from lakeledger.operators.upsert import current_row_versions, scd1_versions
 from lakeledger.plans.silver import Silver, typed_feed
-from lakeledger.sources.feeds import ROW_TAG
 from lakeledger.spec import ACCOUNTS, BRANCHES, CUSTOMERS, DELIVERY, PRODUCTS, TRANSACTIONS, require_not_null
 
 
@@ -45,7 +44,7 @@ def gold_transactions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table as the per-delivery incremental runs append it: each
     admitted fact row enriched with the dimensions as they stood after its
     delivery, never restated later. Computed in one pass from the feeds."""
-    fact = admitted_facts(typed_feed(spark, folder, TRANSACTIONS, tag=True), TRANSACTIONS, tag=ROW_TAG)
+    fact = admitted_facts(typed_feed(spark, folder, TRANSACTIONS), TRANSACTIONS)
     accounts = scd1_versions(typed_feed(spark, folder, ACCOUNTS), ACCOUNTS.key, ACCOUNTS.names)
     customers = current_row_versions(typed_feed(spark, folder, CUSTOMERS), CUSTOMERS.key, CUSTOMERS.names, CUSTOMERS.flag)
     branches = require_not_null(typed_feed(spark, folder, BRANCHES), BRANCHES.required)
@@ -55,7 +54,8 @@ def gold_transactions_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def _row_fingerprints(df: DataFrame) -> DataFrame:
     """Per transaction: row count and an order-free hash of its rows."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    # The hash skips NULLs, so each value is hashed beside whether it is one.
+    h = F.xxhash64(*[x for c in df.columns for x in (F.col(c).isNull(), F.col(c))])
     return df.groupBy("transaction_id", "transaction_date").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(h.cast("decimal(38,0)")).alias("fingerprint")
     )

@@ -21,16 +21,16 @@ from lakeledger.operators import layout
 from lakeledger.plans.gold import gold_from_silver
 from lakeledger.plans.silver import Silver
 from lakeledger.spec import TRANSACTIONS
-from lakeledger.streaming.storage import new_run_folder
+from lakeledger.streaming.storage import new_run_folder, stored
 
 CLUSTER_COLUMNS = ("branch_name", "transaction_date", "customer_id")
 ROWS_PER_FILE = 500_000
 
 
 def write_fact(spark: SparkSession, folder: str, path: str) -> None:
-    """Writes the fact partitioned by booking day, one file per day."""
+    """Writes the fact partitioned by booking day; busy days are split over several files."""
     fact = Silver(spark, folder).transactions
-    fact.repartition(*TRANSACTIONS.partition_by).write.partitionBy(*TRANSACTIONS.partition_by).parquet(path)
+    fact.hint("rebalance", *TRANSACTIONS.partition_by).write.partitionBy(*TRANSACTIONS.partition_by).parquet(path)
 
 
 def date_range_scan(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
@@ -57,7 +57,7 @@ def file_count_for(df: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> int:
 def write_clustered_gold(spark: SparkSession, folder: str, cols: tuple[str, ...] = CLUSTER_COLUMNS,
                          n_files: int | None = None) -> str:
     """Writes the wide table Z-ordered on ``cols``; returns its path."""
-    gold = gold_from_silver(Silver(spark, folder))
+    gold = stored(gold_from_silver(Silver(spark, folder)), "gold")
     path = f"{new_run_folder(spark, 'gold-clustered')}/agg_transaction_gold"
     layout.write_clustered(gold, path, list(cols), n_files or file_count_for(gold))
     return path
@@ -69,13 +69,15 @@ def gold_zorder_layout(spark: SparkSession, folder: str, cols: tuple[str, ...] =
     return spark.read.parquet(write_clustered_gold(spark, folder, cols, n_files))
 
 
-def customer_transaction_lookup(spark: SparkSession, folder: str, customer_id: int | None = None) -> DataFrame:
+def customer_transaction_lookup(spark: SparkSession, folder: str, customer_id: int | None = None,
+                                path: str | None = None) -> DataFrame:
     """Every wide-table row of one customer, read from the clustered wide
     table opening only files whose statistics may hold the id.
 
-    Without ``customer_id`` the customer with the most wide-table rows is used.
+    ``path`` names a clustered wide table that exists already; without it one is
+    written first. Without ``customer_id`` the customer with the most rows is used.
     """
-    path = write_clustered_gold(spark, folder)
+    path = path or write_clustered_gold(spark, folder)
     if customer_id is None:
         top = (
             spark.read.parquet(path)

@@ -195,7 +195,7 @@ def top_accounts_by_month(spark: SparkSession, folder: str, k: int = 10) -> Data
 def dormant_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Open accounts with no admitted transaction in the whole period."""
     s = Silver(spark, folder)
-    used = s.transactions.select("account_id").filter(F.col("account_id").isNotNull())
+    used = s.transactions.select("account_id").filter(F.col("account_id").isNotNull()).distinct()
     return (
         s.accounts.filter(F.col("status") == "OPEN")
         .join(used, "account_id", "left_anti")

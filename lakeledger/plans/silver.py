@@ -38,14 +38,12 @@ def typed_feed(spark: SparkSession, folder: str, spec: FeedSpec, tag: bool = Fal
 
 def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The fact: valid, not late, first admitted copy per transaction id."""
-    typed = typed_feed(spark, folder, TRANSACTIONS, tag=True)
-    return admitted_facts(typed, TRANSACTIONS, tag=ROW_TAG).select(*TRANSACTIONS.names)
+    return admitted_facts(typed_feed(spark, folder, TRANSACTIONS), TRANSACTIONS).select(*TRANSACTIONS.names)
 
 
 def silver_transactions_with_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The fact with the delivery that admitted each row."""
-    typed = typed_feed(spark, folder, TRANSACTIONS, tag=True)
-    return admitted_facts(typed, TRANSACTIONS, tag=ROW_TAG).select(*TRANSACTIONS.names, DELIVERY)
+    return admitted_facts(typed_feed(spark, folder, TRANSACTIONS), TRANSACTIONS).select(*TRANSACTIONS.names, DELIVERY)
 
 
 def silver_accounts(spark: SparkSession, folder: str) -> DataFrame:

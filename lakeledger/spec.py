@@ -204,16 +204,32 @@ GOLD_COLUMNS = (
 )
 
 
-def conform(df: DataFrame, spec: FeedSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+def unreadable(column: Col) -> Column:
+    """Whether a landed text holds something that its silver type cannot."""
+    text = F.col(column.name)
+    return F.coalesce((text != "") & column.parse(text).isNull(), F.lit(False))
+
+
+def conform(df: DataFrame, spec: FeedSpec, keep: tuple[str, ...] = (), on_error: str = "null") -> DataFrame:
     """Cast a landed (all-text) feed to the spec's silver types by column name.
 
+    Text that does not parse becomes NULL, or with ``on_error="fail"`` ends the
+    job with an error that names the column and the text.
+
     ``keep`` lists extra columns (metadata such as ``delivery_date``) passed
     through unchanged.
     """
-    return df.select(
-        *[c.parse(F.col(c.name)).cast(c.spark_type).alias(c.name) for c in spec.columns],
-        *[F.col(k) for k in keep],
-    )
+    if on_error not in ("null", "fail"):
+        raise ValueError(f"on_error is 'null' or 'fail', not {on_error!r}")
+
+    def typed(c: Col) -> Column:
+        value = c.parse(F.col(c.name)).cast(c.spark_type)
+        if on_error == "fail" and c.kind != "text":
+            wrong = F.raise_error(F.concat(F.lit(f"{spec.feed}.{c.name} cannot hold: "), F.col(c.name)))
+            value = F.when(unreadable(c), wrong.cast(c.spark_type)).otherwise(value)
+        return value.alias(c.name)
+
+    return df.select(*map(typed, spec.columns), *[F.col(k) for k in keep])
 
 
 def require_not_null(df: DataFrame, cols: tuple[str, ...] | list[str]) -> DataFrame:

@@ -14,16 +14,20 @@ micro-batch of paths to :func:`ingest_files`, which:
 3. keeps every line as one row: pinned columns present in the file are
    copied, missing ones are NULL, and non-empty values of columns the
    schema lacks, or a ragged line's text, go to ``_rescued_data`` as JSON;
-4. writes the rows into the batch's own folder ``batch=<id>`` and skips a
-   batch whose folder is already complete, so a replay after a failure
-   never duplicates a line and never rewrites files downstream streams read.
+4. writes the rows beside the raw table and moves the finished folder into it
+   as ``batch=<id>``. A batch that is there already is skipped, so a replay
+   after a failure never duplicates a line, wherever the failure struck, and
+   never rewrites files downstream streams read. (An object store without a
+   one-step rename needs a committer that provides it.)
 
 Only file paths and headers (metadata) are collected to the driver.
 """
 
 from __future__ import annotations
 
+import csv
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +73,7 @@ def raw_schema(pinned: list[str]) -> StructType:
 
 
 def file_headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
-    """First line of each file, split into column names."""
+    """First line of each file, split into column names by the rules of CSV."""
     lines = (
         spark.read.text(paths)
         .filter(F.col("_metadata.file_block_start") == 0)
@@ -78,7 +82,7 @@ def file_headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
         .agg(F.min_by("value", "_i").alias("header"))
         .collect()
     )
-    return {r["path"]: [c.strip().lstrip("﻿") for c in r["header"].rstrip("\r").split(",")] for r in lines}
+    return {r["path"]: [c.strip() for c in next(csv.reader([r["header"].lstrip("﻿").rstrip("\r")]), [])] for r in lines}
 
 
 def read_with_header(spark: SparkSession, files: list[str], header: list[str], pinned: list[str]) -> DataFrame:
@@ -88,6 +92,8 @@ def read_with_header(spark: SparkSession, files: list[str], header: list[str], p
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')  # a quote inside a quoted field is doubled
+        .option("multiLine", True)
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -106,7 +112,7 @@ def read_with_header(spark: SparkSession, files: list[str], header: list[str], p
 def ingest_files(spark: SparkSession, wh: Warehouse, spec: FeedSpec, paths: list[str], batch_id: int) -> None:
     """Writes the lines of ``paths`` into the raw table as batch ``batch_id``."""
     out = f"{wh.raw(spec)}/batch={batch_id}"
-    if not paths or storage.exists(spark, f"{out}/{storage.SUCCESS}"):
+    if not paths or storage.exists(spark, out):
         return
     headers = file_headers(spark, paths)
     ordered = [headers[p] for p in sorted(headers)]
@@ -118,9 +124,9 @@ def ingest_files(spark: SparkSession, wh: Warehouse, spec: FeedSpec, paths: list
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    # Files become visible only when the write job commits; a folder left
-    # by an attempt that died before committing holds no visible rows.
-    rows.write.mode("append").parquet(out)
+    attempt = f"{wh.root}/unfinished/{spec.raw_table}-{batch_id}-{uuid.uuid4().hex}"
+    rows.write.parquet(attempt)
+    storage.rename(spark, attempt, out)
 
 
 def feed_stream(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> StreamingQuery:

@@ -25,14 +25,24 @@ from pyspark.sql.types import StructType
 
 from lakeledger.functions.parse import parse_event_time, utc_date
 from lakeledger.operators.upsert import current_row_upsert, scd1_upsert
-from lakeledger.spec import APPEND, CURRENT_UPSERT, DEDUP_APPEND, SCD1, FeedSpec, conform, require_not_null
+from lakeledger.spec import APPEND, CURRENT_UPSERT, DEDUP_APPEND, DELIVERY, SCD1, FeedSpec, conform, require_not_null
 from lakeledger.streaming import storage
-from lakeledger.streaming.bronze import raw_schema
+from lakeledger.streaming.bronze import SOURCE, raw_schema
 from lakeledger.streaming.snapshots import SnapshotStore
 from lakeledger.streaming.storage import Warehouse
 
 EVENT_TIME = "_event_time"
 
+# What the fact query needs of its session: state that may outgrow memory, late
+# rows judged by the batch before (not two before), no batches without data.
+FACT_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.numRecentProgressUpdates": "100000",
+}
+
 
 def silver_schema(spark: SparkSession, spec: FeedSpec) -> StructType:
     return StructType.fromDDL(spec.ddl)
@@ -78,7 +88,14 @@ def fact_query(spark: SparkSession, wh: Warehouse, spec: FeedSpec, bounded: bool
     # projection that no longer used the event time would let the optimizer
     # prune it below the dedup, which then silently stops dropping late rows.
     out = deduped.select(*[utc_date(EVENT_TIME).alias(c) if c == spec.event_time else F.col(c) for c in spec.names])
-    return _sink(out, wh, spec, spec.partition_by, target)
+    before = {k: spark.conf.get(k, None) for k in FACT_SETTINGS}
+    for k, v in FACT_SETTINGS.items():
+        spark.conf.set(k, v)
+    try:  # a query keeps the settings it was started with
+        return _sink(out, wh, spec, spec.partition_by, target)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def append_query(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> StreamingQuery:
@@ -92,20 +109,28 @@ def dimension_store(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> Snaps
 
 
 def upsert_query(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> StreamingQuery:
-    """Applies each delivery to the dimension as it stood before it."""
+    """Applies each delivery to the dimension as it stood before it.
+
+    Deliveries that one run finds together are applied one after another, by
+    the day folder their files landed in, so a backlog ends in the same state.
+    """
     store = dimension_store(spark, wh, spec)
-    typed = conform(raw_stream(spark, wh, spec), spec)
+    landed = F.regexp_extract(SOURCE, r"/(\d{4}/\d{2}/\d{2})/[^/]*$", 1)
+    typed = conform(raw_stream(spark, wh, spec).withColumn(DELIVERY, landed), spec, keep=(DELIVERY,))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         if store.has(session, batch_id):
             return
-        before = store.read(session, before=batch_id)
+        after = store.read(session, before=batch_id)
         source = batch.filter(F.col(spec.key).isNotNull())
-        if spec.load == CURRENT_UPSERT:
-            after = current_row_upsert(before, source, spec.key, spec.flag)
+        if spec.load == SCD1:
+            after = scd1_upsert(after, source, spec.key, order_by=DELIVERY)
         else:
-            after = scd1_upsert(before, source, spec.key)
+            days = sorted(r[0] for r in source.select(DELIVERY).distinct().collect())
+            for left, day in enumerate(days, start=1 - len(days)):
+                after = current_row_upsert(after, source.filter(F.col(DELIVERY) == day), spec.key, spec.flag)
+                after = storage.stored(after, spec.silver_table) if left else after
         store.write(after, batch_id)
 
     return (

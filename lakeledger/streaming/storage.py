@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeledger.spec import FeedSpec
 
@@ -101,6 +101,30 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/lakeledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def rename(spark: SparkSession, path: str, to: str) -> bool:
+    """Moves a folder in one step; False if ``to`` exists already."""
+    fs, p = _fs(spark, path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(to)
+    if fs.exists(target):
+        return False
+    fs.mkdirs(target.getParent())
+    return bool(fs.rename(p, target))
+
+
+def data_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path``, from file metadata."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a table under :func:`work_root` and read back, so
+    that several readers, or a lost executor, do not run its plan again."""
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Where one warehouse keeps its layers and its progress.

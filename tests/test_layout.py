@@ -94,3 +94,10 @@ def test_restatement_drift_counts_changed_transactions(spark):
     want = sum(1 for k in set(by_id_a) | set(by_id_r) if by_id_a.get(k) != by_id_r.get(k))
     got = gold_restatement_drift(spark, path).agg(F.sum("drifted")).first()[0]
     assert got == want and want > 0
+
+
+def test_clustering_tells_apart_names_that_begin_alike(spark, scratch_dir):
+    names = spark.range(4000).selectExpr("concat('Branch of the north ', lpad(id % 400, 3, '0')) name", "id")
+    layout.write_clustered(names, f"{scratch_dir}/names", ["name"], 8)
+    assert len(layout.candidate_files(spark, f"{scratch_dir}/names", "name", "Branch of the north 123")) <= 2
+    assert spark.read.parquet(f"{scratch_dir}/names").count() == 4000

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lakeledger.plans import gold, reports
+from lakeledger.plans import gold, reports, silver
 from tests.conftest import folder
 
 
@@ -14,11 +14,23 @@ def _plan(df) -> str:
 def test_gold_broadcasts_small_lookups_and_prunes_columns(spark):
     plan = _plan(gold.gold_transactions(spark, folder("sf0.001")))
     assert plan.count("BroadcastHashJoin") >= 2
-    assert "branch_feed" in plan and "product_feed" in plan
+    # Branches and products are read from the copies whose size was checked.
+    assert "/lookup-" in plan and "branch_name" in plan and "product_category" in plan
     # The wide table never reads the memo text of the transaction feed.
     assert "memo" not in plan
 
 
+def test_fact_is_never_shuffled_by_delivery(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = _plan(silver.silver_transactions(spark, folder("sf0.001")))
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_top_k_limits_each_task_before_the_shuffle(spark):
     plan = _plan(reports.top_accounts_by_month(spark, folder("sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
