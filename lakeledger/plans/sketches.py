@@ -8,10 +8,10 @@
 * amount quantiles per product category use Greenwald-Khanna summaries
   (``percentile_approx``), which return values present in the group with a
   rank error of about ``1 / accuracy``, again merged map-side;
-* heavy-hitter accounts use exact per-(month, account) counts: the counts
-  are combined map-side, so memory per task is bounded by the distinct
-  accounts it sees (spilling when needed), and each month's total is one
-  row, so the share is exact.
+* heavy-hitter accounts come from a frequent-items sketch per month
+  (``approx_top_k``), whose memory does not grow with the number of accounts
+  and which holds every account with a share above about 0.1%. Only those
+  candidates are then counted, so the shares are exact.
 """
 
 from __future__ import annotations
@@ -20,14 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.functions.parse import month_start
-from lakeledger.operators.enrich import broadcast_if_small
 from lakeledger.plans.gold import gold_from_silver
 from lakeledger.plans.silver import Silver
+from lakeledger.streaming.storage import stored
 
 # log2 of the HLL sketch size: relative standard error ~ 1.04 / sqrt(2^lg_k).
 DISTINCT_LG_K = 14
 # Greenwald-Khanna accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Candidates taken from a month's sketch, and counters that the sketch keeps.
+TOP_ITEMS, SKETCH_ITEMS = 200, 8192
 
 
 def approx_distinct_customers_by_branch_month(spark: SparkSession, folder: str, lg_k: int = DISTINCT_LG_K) -> DataFrame:
@@ -54,11 +56,14 @@ def approx_amount_quantiles_by_category(
 
 def heavy_hitter_accounts(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
     """Per month, accounts carrying at least ``min_share`` of the month's rows."""
+    if min_share < 0.005:
+        raise ValueError("the sketch holds accounts with a share of 0.5% or more for certain")
     fact = Silver(spark, folder).transactions.filter(F.col("account_id").isNotNull())
-    fact = fact.withColumn("month", month_start("transaction_date"))
-    per = fact.groupBy("month", "account_id").agg(F.count(F.lit(1)).alias("_n"))
-    months = broadcast_if_small(fact.groupBy("month").agg(F.count(F.lit(1)).alias("_total")))
+    fact = stored(fact.select(month_start("transaction_date").alias("month"), "account_id"), "month-accounts")
+    frequent = fact.groupBy("month").agg(
+        F.expr(f"approx_top_k(account_id, {TOP_ITEMS}, {SKETCH_ITEMS})").alias("_top"), F.count(F.lit(1)).alias("_total"))
+    candidates = frequent.select("month", "_total", F.explode("_top.item").alias("account_id"))
     share = F.col("_n") / F.col("_total")
-    return per.join(months, "month").filter(share >= F.lit(min_share)).select(
-        "month", "account_id", share.cast("double").alias("share_est")
-    )
+    return (fact.join(F.broadcast(candidates), ["month", "account_id"]).groupBy("month", "account_id", "_total")
+            .agg(F.count(F.lit(1)).alias("_n")).filter(share >= F.lit(min_share))
+            .select("month", "account_id", share.cast("double").alias("share_est")))

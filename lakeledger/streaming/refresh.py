@@ -84,14 +84,17 @@ def publish_tables(spark: SparkSession, wh: Warehouse, database: str,
     return names
 
 
-def refresh(spark: SparkSession, wh: Warehouse, specs: tuple[FeedSpec, ...] = BANKING) -> RunReport:
+def refresh(spark: SparkSession, wh: Warehouse, specs: tuple[FeedSpec, ...] = BANKING,
+            compact_to: str | None = None) -> RunReport:
     """One run: raw ingest, the silver loads, then the wide table.
 
+    With ``compact_to`` the fact is also rewritten there in few large files.
+
     ``specs`` may name only the feeds that received files (the others have
     nothing to do); the wide table is appended whenever the fact is loaded.
     """
     ingest(spark, wh, specs)
-    report = load_silver(spark, wh, specs)
+    report = load_silver(spark, wh, specs, compact_to)
     if TRANSACTIONS in specs:
         load_gold(spark, wh)
     return report
