@@ -50,6 +50,35 @@ def in_cells(members: DataFrame) -> DataFrame:
             .drop("key", "blocks"))
 
 
+class Bags:
+    """Rows of hashes that are compared by how many they have in common."""
+
+    def __init__(self, rows: list[bytes]) -> None:
+        parts = [np.frombuffer(x, np.uint64) for x in rows]
+        self.size = np.array([len(x) for x in parts], np.int64)
+        self.begin = np.cumsum(self.size) - self.size
+        self.hashes = np.concatenate(parts)
+        names, self.number = np.unique(self.hashes, return_inverse=True)
+        self._marked = np.zeros(len(names), bool)
+
+    def row(self, k: int) -> np.ndarray:
+        return self.hashes[self.begin[k]:self.begin[k] + self.size[k]]
+
+    def shared(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """For each pair, how many hashes of row j occur in row i; no row may be empty."""
+        out = np.zeros(len(i), np.int64)
+        for one in np.unique(i):
+            pick = np.flatnonzero(i == one)
+            size, begin = self.size[j[pick]], self.begin[j[pick]]
+            own = self.number[self.begin[one]:self.begin[one] + self.size[one]]
+            self._marked[own] = True
+            before = np.cumsum(size) - size
+            at = np.arange(size.sum()) + np.repeat(begin - before, size)
+            out[pick] = np.add.reduceat(self._marked[self.number[at]], before, dtype=np.int64)
+            self._marked[own] = False
+        return out
+
+
 def spanning_links(cell: np.ndarray, linked: Linked, small: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """Links (row numbers) that connect what ``linked`` connects within runs of equal cells."""
     first = np.flatnonzero(np.diff(cell, prepend=cell[0] - 1)) if len(cell) else np.zeros(0, np.int64)

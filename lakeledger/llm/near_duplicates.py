@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeledger.llm import words as W
 from lakeledger.llm.columns import table
-from lakeledger.llm.grouping import Linked, components, in_cells, links_in_cells
+from lakeledger.llm.grouping import Bags, Linked, components, in_cells, links_in_cells
 from lakeledger.llm.scratch import stored
 
 SHINGLE = 5
@@ -113,28 +113,14 @@ def _near_signatures(percent: int):
 
 def _similar_sets(percent: int):
     def compare(rows: pa.RecordBatch) -> Linked:
-        sets = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()]
-        size = np.array([len(x) for x in sets], np.int64)
-        begin = np.cumsum(size) - size
-        names, number = np.unique(np.concatenate(sets), return_inverse=True)
-        marked = np.zeros(len(names), bool)
+        sets = Bags(rows.column("shingles").to_pylist())
 
         def linked(i: np.ndarray, j: np.ndarray) -> np.ndarray:
-            out = np.zeros(len(i), bool)
-            for one in np.unique(i):
-                pick = np.flatnonzero(i == one)
-                other = j[pick]
-                pick = pick[100 * np.minimum(size[one], size[other]) >= percent * np.maximum(size[one], size[other])]
-                if not len(pick):
-                    continue
-                other = j[pick]
-                own = number[begin[one]:begin[one] + size[one]]
-                marked[own] = True
-                ends = np.cumsum(size[other])
-                at = np.arange(ends[-1]) + np.repeat(begin[other] - (ends - size[other]), size[other])
-                both = np.add.reduceat(marked[number[at]], ends - size[other], dtype=np.int64)
-                marked[own] = False
-                out[pick] = 100 * both >= percent * (size[one] + size[other] - both)
+            a, b = sets.size[i], sets.size[j]
+            out = 100 * np.minimum(a, b) >= percent * np.maximum(a, b)
+            maybe = np.flatnonzero(out)
+            both = sets.shared(i[maybe], j[maybe])
+            out[maybe] = 100 * both >= percent * (a[maybe] + b[maybe] - both)
             return out
 
         return linked
