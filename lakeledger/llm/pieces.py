@@ -2,33 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from array import array
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
 
-class PieceIds:
+class PieceIds(dict):
     """Encodes texts that are cut into pieces with no token across two of them.
 
-    ``encode`` turns new pieces into lists of ids. Known ones are kept until they
-    hold ``most`` characters in all; then the store starts anew.
+    ``encode`` turns a new piece into its ids. Known ones are kept, as bytes of
+    32-bit numbers, until they hold ``most`` characters in all; then the store
+    starts anew.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], kind: str, most: int = 4_000_000) -> None:
-        self.encode, self.kind, self.most = encode, np.dtype(kind), most
-        self.known: dict[str, bytes] = {}
-        self.size = 0
-
-    def __call__(self, pieces: list[str]) -> np.ndarray:
-        known = self.known
-        try:
-            return np.frombuffer(b"".join([known[p] for p in pieces]), self.kind)
-        except KeyError:
-            pass
-        new = [p for p in set(pieces) if p not in known]
-        if self.size + sum(map(len, new)) > self.most:
-            known.clear()
-            new, self.size = list(set(pieces)), 0
-        self.size += sum(map(len, new))
-        known.update(zip(new, (np.array(x, self.kind).tobytes() for x in self.encode(new))))
-        return np.frombuffer(b"".join([known[p] for p in pieces]), self.kind)
+    def __init__(self, encode: Callable[[str], Iterable[int]], most: int = 4_000_000) -> None:
+        super().__init__()
+        self.encode, self.most, self.held = encode, most, 0
+
+    def __missing__(self, piece: str) -> bytes:
+        self.held += len(piece)
+        if self.held > self.most:
+            self.clear()
+            self.held = len(piece)
+        ids = self[piece] = array("I", self.encode(piece)).tobytes()
+        return ids
+
+    def of(self, pieces: list[str]) -> np.ndarray:
+        return np.frombuffer(b"".join([self[p] for p in pieces]), np.uint32)

@@ -91,8 +91,8 @@ class Encoder:
         spec.normalizer_spec.name = "identity"
         spec.normalizer_spec.add_dummy_prefix = spec.normalizer_spec.remove_extra_whitespaces = False
         plain = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
-        self.ids = PieceIds(lambda parts: plain.encode(parts, num_threads=1), "<i4")
-        self.ids_after_space = PieceIds(lambda parts: plain.encode([SPACE + p for p in parts], num_threads=1), "<i4")
+        self.ids = PieceIds(plain.encode)
+        self.ids_after_space = PieceIds(lambda part: plain.encode(SPACE + part))
 
     def normalise(self, text: str) -> Normalised:
         raw = text.encode()
@@ -137,13 +137,13 @@ class Encoder:
         """Ids, and the source byte where each piece begins, followed by the end of the last."""
         normal = self.normalise(text)
         if not normal.text:
-            return np.zeros(0, np.int32), np.zeros(1, np.int64)
+            return np.zeros(0, np.uint32), np.zeros(1, np.int64)
         if not self.cuts:
-            ids = self.ids([normal.text])
+            ids = self.ids.of([normal.text])
         elif SPACE + SPACE in normal.text or normal.text[0] != SPACE:
-            ids = self.ids(re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", normal.text))
+            ids = self.ids.of(re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", normal.text))
         else:
-            ids = self.ids_after_space(normal.text[1:].split(SPACE))
+            ids = self.ids_after_space.of(normal.text[1:].split(SPACE))
         return ids, normal.source[np.concatenate(([0], np.cumsum(self.bytes_of[ids])))]
 
     def decode(self, ids: list[int]) -> str:
@@ -173,7 +173,7 @@ def encode(docs: DataFrame, model: str, text: str = "text", places: bool = True)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [encoder(model).encode(x or "") for x in batch.column(text).to_pylist()]
-            columns = [pa.array([x[0] for x in found], pa.list_(pa.int32()))]
+            columns = [pa.array([x[0].view(np.int32) for x in found], pa.list_(pa.int32()))]
             if places:
                 columns.append(pa.array([x[1] for x in found], pa.list_(pa.int64())))
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *new.names])

@@ -168,13 +168,13 @@ class Encoder:
         shown = dict(zip(sorted(set(range(256)) - {*range(33, 127), *range(161, 173), *range(174, 256)}), range(256, 512)))
         assert letters.pre_tokenize_str("\n")[0][0] == chr(shown[10])
         model = self.library.model
-        self.ids = PieceIds(lambda words: [
-            [t.id for t in model.tokenize(w.encode().decode("latin-1").translate(shown))] for w in words], "<u4")
+        self.ids = PieceIds(lambda word: [
+            t.id for t in model.tokenize(word.encode().decode("latin-1").translate(shown))])
 
     def encode(self, text: str) -> np.ndarray:
         if not self.by_word or self.special and self.special.search(text):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self.ids((self.plain_words if self.plain_text(text) else self.words)(text))
+        return self.ids.of((self.plain_words if self.plain_text(text) else self.words)(text))
 
 
 @cache
