@@ -92,6 +92,13 @@ def test_repeated_lines_keep_one_of_each(spark):
     assert repeated_lines.drop_repeated_lines(table(spark, texts).limit(0)).count() == 0
 
 
+def test_documents_keep_their_own_short_lines(spark):
+    notice = "all rights reserved by the owner"
+    texts = [notice, f"{notice}\napple\nred pear\n", f"{notice}\n这是一段没有空格的文字", f"{notice}\n \n\u3000\n{notice}"]
+    kept = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(table(spark, texts)).collect()}
+    assert kept == {0: notice, 1: "apple\nred pear\n", 2: "这是一段没有空格的文字"}
+
+
 def test_most_lines_with_an_edited_word_are_found(spark):
     rng = random.Random(6)
     lines = [prose(rng, 60).replace("\n", " ").split(" ") for _ in range(60)]
