@@ -99,6 +99,12 @@ def test_documents_keep_their_own_short_lines(spark):
     assert kept == {0: notice, 1: "apple\nred pear\n", 2: "这是一段没有空格的文字"}
 
 
+def test_long_lines_without_spaces_repeat(spark):
+    texts = ["本网站的所有内容均受版权保护未经许可不得转载", "สงวนลิขสิทธิ์ตามกฎหมายห้ามคัดลอก", "目录", "red pear"]
+    found = repeated_lines.repeated_lines(table(spark, ["\n".join(texts)] * 2)).collect()
+    assert [(r.doc_id, r.dropped) for r in found] == [(1, [0, 1])]
+
+
 def test_most_lines_with_an_edited_word_are_found(spark):
     rng = random.Random(6)
     lines = [prose(rng, 60).replace("\n", " ").split(" ") for _ in range(60)]
