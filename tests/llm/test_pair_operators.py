@@ -114,6 +114,20 @@ def test_most_lines_with_an_edited_word_are_found(spark):
     assert found.doc_id == 1 and len(found.dropped) > 30
 
 
+def test_lines_up_to_the_limit_of_edits_are_found(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    cases = [(n, edits) for n in (5, 10, 20, 40) for edits in {1, n // 10, n // 5} - {0} for _ in range(100)]
+    lines = [[word() for _ in range(n)] for n, _ in cases]
+    edited = []
+    for line, (n, edits) in zip(lines, cases):
+        places = set(rng.sample(range(n), edits))
+        edited.append([word() if k in places else x for k, x in enumerate(line)])
+    [found] = repeated_lines.repeated_lines(table(spark, ["\n".join(map(" ".join, x)) for x in (lines, edited)])).collect()
+    share = {case: sum(cases[k] == case for k in found.dropped) for case in set(cases)}
+    assert found.doc_id == 1 and min(share.values()) >= 95, share
+
+
 def test_edit_distances():
     def plain(a, b):
         row = list(range(len(b) + 1))
