@@ -3,7 +3,7 @@
 Clear findings (assigned passwords and tokens, access key ids, long hex runs)
 are reported wherever they stand. Weak candidates (a login name, a bare random
 string, an endpoint address) are everywhere in ordinary text; they are reported
-only where a complementary part stands within the same scope of characters.
+only where a complementary part stands within a scope of characters before or behind them.
 Everything runs as column functions and joins.
 
 Spans are counted in code points, the end exclusive. Null and empty texts have
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakeledger.llm.columns import let, table
 from lakeledger.streaming.storage import stored
 
-#: Two parts belong together if their starts are at most so many characters apart.
+#: Two parts belong together if at most so many characters lie between them.
 SCOPE = 200
 
 
@@ -91,21 +91,22 @@ def label(found: Column) -> Column:
 def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """Weak parts (``row, start, rank, end``) that a complementary part completes.
 
-    An interval join: parts meet only in bins of ``scope`` characters of one
-    text, and a bin holds no more parts than characters.
+    An interval join: each part is in all bins of ``scope`` characters from its
+    start to ``scope`` behind its end, so parts that belong together share one.
+    Parts of a kind do not overlap, so a bin holds few.
     """
     kinds = CLEAR + WEAK
     roles = F.array(*(F.lit(k.role) for k in kinds))
     wanted = F.array(*(F.array(*map(F.lit, COMPLEMENTS[k.role])) for k in kinds))
-    here = F.floor(F.col("start") / scope)
-    weak = parts.where(F.col("rank") >= len(CLEAR)).select("row", "start", "rank", "end", here.alias("bin"))
+    bins = F.explode(F.sequence(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope) + 1))
+    weak = parts.where(F.col("rank") >= len(CLEAR)).select("row", "start", "rank", "end", bins.alias("bin"))
     other = parts.select(
-        F.col("row").alias("o_row"), F.col("start").alias("o_start"), roles[F.col("rank")].alias("o_role"),
-        F.explode(F.array(here - 1, here, here + 1)).alias("o_bin"))
+        F.col("row").alias("o_row"), F.col("start").alias("o_start"), F.col("end").alias("o_end"),
+        roles[F.col("rank")].alias("o_role"), bins.alias("o_bin"))
     near = ((F.col("row") == F.col("o_row")) & (F.col("bin") == F.col("o_bin"))
-            & (F.abs(F.col("start") - F.col("o_start")) <= scope)
+            & (F.col("o_start") - F.col("end") <= scope) & (F.col("start") - F.col("o_end") <= scope)
             & F.array_contains(wanted[F.col("rank")], F.col("o_role")))
-    return weak.join(other, near, "left_semi").drop("bin")
+    return weak.join(other, near, "left_semi").drop("bin").distinct()
 
 
 def scan(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
