@@ -243,7 +243,8 @@ def text_scores(column: pa.Array, model: Model) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame, usable: Column, text: str = "text", key: str = "doc_id", label: str = "toxic",
           toxic_rows: int = TOXIC_ROWS, clean_rows: int = CLEAN_ROWS) -> Model | None:
     """Fits on labelled rows where ``usable`` (a condition on ``key``) holds; None without both kinds."""
-    known = labels.where(usable)
+    short = docs.where(F.length(text) <= SAMPLE_CHARS).select(key)
+    known = labels.where(usable).join(short, key, "left_semi")
     keys = {k: c == 1 for c, most in ((0, clean_rows), (1, toxic_rows))
             for k in sample_keys(known.where(F.col(label) == c), key, most)}
     rows = (docs.where(F.col(key).isin([*keys]) & (F.length(text) <= SAMPLE_CHARS)).select(key, text).collect()
