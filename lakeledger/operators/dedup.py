@@ -20,8 +20,11 @@ one row per map task instead of landing whole on one reducer.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from lakeledger.spec import DELIVERY, FeedSpec
 
@@ -32,9 +35,10 @@ DUPLICATE = "duplicate"
 ADMITTED = "admitted"
 
 
-def delivery_watermarks(typed: DataFrame, spec: FeedSpec) -> DataFrame:
+def delivery_watermarks(typed: DataFrame, spec: FeedSpec, newest: date | None = None) -> DataFrame:
     """One row per delivery: ``delivery_date``, ``max_valid_date`` and its
-    ``watermark`` (NULL for the first delivery)."""
+    ``watermark`` (NULL for the first delivery). ``newest`` is the latest valid
+    date of deliveries before those in ``typed``."""
     key, when_col = spec.key, spec.event_time
     valid = F.col(key).isNotNull() & F.col(when_col).isNotNull()
     per = typed.groupBy(DELIVERY).agg(F.max(F.when(valid, F.col(when_col))).alias("max_valid_date"))
@@ -42,14 +46,14 @@ def delivery_watermarks(typed: DataFrame, spec: FeedSpec) -> DataFrame:
     return per.select(
         DELIVERY,
         "max_valid_date",
-        F.date_sub(F.max("max_valid_date").over(before), spec.watermark_days).alias("watermark"),
+        F.date_sub(F.greatest(F.max("max_valid_date").over(before), F.lit(newest).cast("date")), spec.watermark_days).alias("watermark"),
     )
 
 
-def with_status(typed: DataFrame, spec: FeedSpec) -> DataFrame:
+def with_status(typed: DataFrame, spec: FeedSpec, newest: date | None = None) -> DataFrame:
     """Adds ``watermark`` and ``status``: invalid_id, invalid_date, late, or
     NULL for rows still eligible for admission."""
-    wm = delivery_watermarks(typed, spec).select(DELIVERY, "watermark")
+    wm = delivery_watermarks(typed, spec, newest).select(DELIVERY, "watermark")
     key, when_col = F.col(spec.key), F.col(spec.event_time)
     status = (
         F.when(key.isNull(), F.lit(INVALID_ID))
@@ -62,11 +66,12 @@ def with_status(typed: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def first_admitted(candidates: DataFrame, spec: FeedSpec, order: list[str]) -> DataFrame:
     """The admitted row per key among eligible rows: earliest delivery first,
-    then the smallest of ``order`` (columns carried along with the row)."""
-    keep = [c for c in candidates.columns if c != spec.key]
-    ordered = [DELIVERY] + [c for c in order if c != DELIVERY] + [c for c in keep if c not in order and c != DELIVERY]
-    win = F.min(F.struct(*ordered)).alias("_w")
-    return candidates.groupBy(spec.key).agg(win).select(spec.key, *[F.col(f"_w.{c}").alias(c) for c in ordered])
+    then the greatest of ``order`` (NULL lowest; columns carried along with the row)."""
+    keep = [c for c in candidates.columns if c not in (spec.key, DELIVERY)]
+    ordered = [c for c in order if c != DELIVERY] + [c for c in keep if c not in order]
+    day = F.unix_date(DELIVERY) if isinstance(candidates.schema[DELIVERY].dataType, DateType) else F.col(DELIVERY)
+    win = F.max(F.struct((-day).alias("_earliest"), DELIVERY, *ordered)).alias("_w")
+    return candidates.groupBy(spec.key).agg(win).select(spec.key, *[F.col(f"_w.{c}").alias(c) for c in (DELIVERY, *ordered)])
 
 
 def admitted_facts(typed: DataFrame, spec: FeedSpec, tag: str | None = None) -> DataFrame:

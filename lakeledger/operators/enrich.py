@@ -135,8 +135,8 @@ def gold_as_of(
     pairs = c.join(
         a,
         (F.col("c.customer_id") == F.col("a.customer_id"))
-        & (F.col(f"c.{_FROM}") < F.coalesce(F.col(f"a.{_TO}"), F.lit("9999-12-31").cast("date")))
-        & (F.col(f"a.{_FROM}") < F.coalesce(F.col(f"c.{_TO}"), F.lit("9999-12-31").cast("date"))),
+        & (F.col(f"a.{_TO}").isNull() | (F.col(f"c.{_FROM}") < F.col(f"a.{_TO}")))
+        & (F.col(f"c.{_TO}").isNull() | (F.col(f"a.{_FROM}") < F.col(f"c.{_TO}"))),
         "inner",
     ).select(
         F.col("a.account_id").alias("_account_id"),

@@ -44,8 +44,8 @@ txn_eligible AS (
   WHERE w.watermark IS NULL OR v.transaction_date > w.watermark),
 txn_ranked AS (
   SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY delivery_date,
-           account_id NULLS FIRST, product_id NULLS FIRST, branch_id NULLS FIRST, transaction_date NULLS FIRST,
-           amount NULLS FIRST, transaction_type NULLS FIRST, channel NULLS FIRST) AS rn
+           account_id DESC NULLS LAST, product_id DESC NULLS LAST, branch_id DESC NULLS LAST, transaction_date DESC,
+           amount DESC NULLS LAST, transaction_type DESC NULLS LAST, channel DESC NULLS LAST) AS rn
   FROM txn_eligible),
 fact AS (
   SELECT transaction_id, account_id, product_id, branch_id, transaction_date, amount, transaction_type, channel,

@@ -73,6 +73,8 @@ class FeedSpec:
     event_time: str | None = None
     watermark_days: int = 0
     flag: str | None = None  # current-row flag for CURRENT_UPSERT
+    load_time: str | None = None  # column that keeps when a row was loaded
+    buckets: int = 16  # parts of a dimension, by a hash of its key; a load rewrites those that it touches
     extra_text: tuple[str, ...] = field(default=())  # landed text columns silver drops
 
     @property
@@ -157,6 +159,7 @@ CUSTOMERS = FeedSpec(
     required=("customer_id",),
     date_column="effective_start_date",
     flag="is_current",
+    load_time="event_date",
 )
 
 BRANCHES = FeedSpec(

@@ -14,8 +14,8 @@ micro-batch of paths to :func:`ingest_files`, which:
 3. keeps every line as one row: pinned columns present in the file are
    copied, missing ones are NULL, and non-empty values of columns the
    schema lacks, or a ragged line's text, go to ``_rescued_data`` as JSON;
-4. writes the rows beside the raw table and moves the finished folder into it
-   as ``batch=<id>``. A batch that is there already is skipped, so a replay
+4. writes the rows, those of each delivery apart, beside the raw table and moves the
+   finished folder into it as ``batch=<id>``. A batch that is there already is skipped, so a replay
    after a failure never duplicates a line, wherever the failure struck, and
    never rewrites files downstream streams read. (An object store without a
    one-step rename needs a committer that provides it.)
@@ -41,6 +41,8 @@ from lakeledger.streaming.storage import Warehouse
 RESCUED = "_rescued_data"
 CORRUPT = "_corrupt_record"
 SOURCE = "_source_file"
+#: Day on which a file landed: the one in its path (``yyyy/MM/dd``), else that of its last change.
+LANDED_ON = "landed_on"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -106,6 +108,8 @@ def read_with_header(spark: SparkSession, files: list[str], header: list[str], p
         *[(F.col(c) if c in header else F.lit(None).cast("string")).alias(c) for c in pinned],
         F.when(rescued != "{}", rescued).alias(RESCUED),
         F.col("_metadata.file_path").alias(SOURCE),
+        F.coalesce(F.try_to_date(F.regexp_extract("_metadata.file_path", r"/(\d{4}/\d{2}/\d{2})/[^/]*$", 1), "yyyy/MM/dd"),
+                   F.to_date("_metadata.file_modification_time")).alias(LANDED_ON),
     )
 
 
@@ -125,7 +129,7 @@ def ingest_files(spark: SparkSession, wh: Warehouse, spec: FeedSpec, paths: list
     for p in parts[1:]:
         rows = rows.unionByName(p)
     attempt = f"{wh.root}/unfinished/{spec.raw_table}-{batch_id}-{uuid.uuid4().hex}"
-    rows.write.parquet(attempt)
+    rows.write.partitionBy(LANDED_ON).parquet(attempt)
     storage.rename(spark, attempt, out)
 
 

@@ -2,8 +2,7 @@
 
 Each layer starts its queries together (they run concurrently on the
 cluster), waits for every one of them, and raises the first failure, so the
-next layer never starts on a partial input. The fact table is compacted
-only after its load has finished.
+next layer never starts on a partial input.
 """
 
 from __future__ import annotations
@@ -11,10 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeledger.spec import BANKING, TRANSACTIONS, FeedSpec
-from lakeledger.streaming import bronze, gold, silver
+from lakeledger.spec import BANKING, DELIVERY, TRANSACTIONS, FeedSpec
+from lakeledger.streaming import bronze, deliveries, gold, silver, validation
 from lakeledger.streaming.storage import Warehouse
 
 
@@ -40,24 +40,25 @@ def await_all(queries: list[StreamingQuery], report: RunReport | None = None) ->
         raise errors[0]
 
 
-def ingest(spark: SparkSession, wh: Warehouse, specs: tuple[FeedSpec, ...] = BANKING) -> None:
-    """Reads every newly landed file of each feed into its raw table."""
-    await_all([bronze.feed_stream(spark, wh, s) for s in specs])
-
+def ingest(spark: SparkSession, wh: Warehouse, specs: tuple[FeedSpec, ...] = BANKING, validate: bool = False) -> None:
+    """Reads every newly landed file of each feed into its raw table and numbers the new deliveries.
 
-def load_silver(spark: SparkSession, wh: Warehouse, specs: tuple[FeedSpec, ...] = BANKING,
-                compact_to: str | None = None) -> RunReport:
-    """Runs every silver load to completion; then compacts the fact if asked."""
-    report = RunReport()
-    queries = [silver.start_load(spark, wh, s) for s in specs]
-    await_all(queries, report)
-    for q in queries:
-        if q.name == f"silver_{TRANSACTIONS.silver_table}":
-            report.late_dropped = silver.late_rows_dropped(q)
-    if compact_to is not None and TRANSACTIONS in specs:
-        from lakeledger.operators.layout import compact_table
-
-        compact_table(spark, wh.silver(TRANSACTIONS), compact_to, TRANSACTIONS.partition_by)
+    With ``validate`` the records of every landed file are counted first; if the raw tables hold
+    more or fewer, the run ends with an error that names the file and no load will see the new rows.
+    """
+    await_all([bronze.feed_stream(spark, wh, s) for s in specs])
+    if validate:
+        validation.require_valid(validation.file_report(spark, wh, specs))
+    deliveries.announce(spark, wh, specs)
+
+
+def load_silver(spark: SparkSession, wh: Warehouse, specs: tuple[FeedSpec, ...] = BANKING, on_error: str = "null") -> RunReport:
+    """Runs every silver load to completion."""
+    report, log = RunReport(), silver.load_log(wh)
+    before = log.state(spark)["number"]
+    await_all([silver.start_load(spark, wh, s, on_error) for s in specs], report)
+    if log.state(spark)["number"] > before:
+        report.late_dropped = log.read(spark, after=before).where(F.col(DELIVERY) > before).agg(F.sum("late")).first()[0]
     return report
 
 
@@ -65,36 +66,15 @@ def load_gold(spark: SparkSession, wh: Warehouse) -> None:
     await_all([gold.gold_query(spark, wh)])
 
 
-def publish_tables(spark: SparkSession, wh: Warehouse, database: str,
-                   specs: tuple[FeedSpec, ...] = BANKING) -> list[str]:
-    """Registers the silver and gold tables of ``wh`` in ``database``, each
-    dimension at its newest complete snapshot."""
-    from lakeledger.streaming import catalog, storage
-
-    names = []
-    for s in specs:
-        if s.load in ("scd1", "current_upsert"):
-            latest = silver.dimension_store(spark, wh, s).latest(spark)
-            if latest:
-                names.append(catalog.publish(spark, database, s.silver_table, latest))
-        elif storage.exists(spark, wh.silver(s)):
-            names.append(catalog.publish(spark, database, s.silver_table, wh.silver(s)))
-    if storage.exists(spark, wh.gold):
-        names.append(catalog.publish(spark, database, "agg_transaction_gold", wh.gold))
-    return names
-
-
-def refresh(spark: SparkSession, wh: Warehouse, specs: tuple[FeedSpec, ...] = BANKING,
-            compact_to: str | None = None) -> RunReport:
+def refresh(spark: SparkSession, wh: Warehouse, specs: tuple[FeedSpec, ...] = BANKING, on_error: str = "null",
+            validate: bool = False) -> RunReport:
     """One run: raw ingest, the silver loads, then the wide table.
 
-    With ``compact_to`` the fact is also rewritten there in few large files.
-
     ``specs`` may name only the feeds that received files (the others have
     nothing to do); the wide table is appended whenever the fact is loaded.
     """
-    ingest(spark, wh, specs)
-    report = load_silver(spark, wh, specs, compact_to)
+    ingest(spark, wh, specs, validate)
+    report = load_silver(spark, wh, specs, on_error)
     if TRANSACTIONS in specs:
         load_gold(spark, wh)
     return report

@@ -1,167 +1,197 @@
-"""Incremental silver loads as Structured Streaming queries over raw tables.
-
-Each load reads its raw table as a file stream, so a run sees only rows
-appended since the previous run, and keeps its progress in a checkpoint.
-Run once per delivery (``trigger(availableNow=True)``), each run is one
-micro-batch per delivery.
-
-* Fact: cast, drop invalid rows *first* (an undated row must not claim its
-  id), then a two-day event-time watermark and ``dropDuplicates`` on the id.
-  The dedup state keeps every admitted id for ever and drops rows dated on
-  or before the watermark; both are recovered from the checkpoint on
-  restart, and the Parquet file sink commits each batch exactly once.
-* Accounts and customers: ``foreachBatch`` applies the delivery to the
-  latest complete snapshot with the incremental upserts and writes a new
-  snapshot version (:mod:`lakeledger.streaming.snapshots`).
-* Branches and products: append every valid row to a Parquet sink.
+"""Silver loads: each applies the deliveries that its table lacks, in order.
+
+A load takes any number of deliveries at once and leaves what one run for each would leave:
+the rules are those of :mod:`lakeledger.operators`, which tell deliveries apart by a number
+that every row carries.
+
+* Fact: rows without id or date go first, then late rows under the watermark of their own
+  delivery, then repeats of an id, within the load and in the table. Only the days that
+  gained rows are written anew, each into as few files as its size asks for.
+* Accounts and customers: the deliveries' rows join the dimension's history, in buckets by
+  a hash of the key. Only the touched buckets are read, and their current rows computed anew.
+* Branches and products: every valid row is appended.
+
+With ``on_error="fail"`` text that a column cannot hold ends the load before its table changes.
+:func:`bounded_fact_query` is the variant whose memory of ids is capped.
 """
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from lakeledger.functions.parse import parse_event_time, utc_date
-from lakeledger.operators.upsert import current_row_upsert, scd1_upsert
-from lakeledger.spec import APPEND, CURRENT_UPSERT, DEDUP_APPEND, DELIVERY, SCD1, FeedSpec, conform, require_not_null
-from lakeledger.streaming import storage
-from lakeledger.streaming.bronze import SOURCE, raw_schema
-from lakeledger.streaming.snapshots import SnapshotStore
-from lakeledger.streaming.storage import Warehouse
+from lakeledger.operators import dedup
+from lakeledger.operators.upsert import current_row_restate, scd1_restate
+from lakeledger.spec import CURRENT_UPSERT, DEDUP_APPEND, DELIVERY, SCD1, FeedSpec, conform, require_not_null, stamp_load_time
+from lakeledger.streaming import deliveries, storage
+from lakeledger.streaming.bronze import raw_schema
+from lakeledger.streaming.storage import Warehouse, stored
+from lakeledger.streaming.tables import PART, PartTable
 
 EVENT_TIME = "_event_time"
+#: Ids are looked up in the fact by ranges of two to this power.
+ID_RANGE_BITS = 20
+LOAD_LOG_DDL = (f"{deliveries.NUMBER_DDL}, input_rows long, admitted long, invalid long, late long, duplicate long, "
+                "watermark date, newest date")
+GAINED_DDL = f"{deliveries.NUMBER_DDL}, transaction_date date, rows_added long"
 
-# What the fact query needs of its session: state that may outgrow memory, late
-# rows judged by the batch before (not two before), no batches without data.
-FACT_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    "spark.sql.streaming.numRecentProgressUpdates": "100000",
-}
+
+def silver_table(wh: Warehouse, spec: FeedSpec) -> PartTable:
+    """The rows of a silver table; the fact and appended dimensions also know each row's delivery."""
+    more = "" if spec.load in (SCD1, CURRENT_UPSERT) else f", {deliveries.NUMBER_DDL}"
+    return PartTable(wh.silver(spec), spec.ddl + more)
 
 
-def silver_schema(spark: SparkSession, spec: FeedSpec) -> StructType:
-    return StructType.fromDDL(spec.ddl)
+def history_table(wh: Warehouse, spec: FeedSpec) -> PartTable:
+    """Every distinct valid row of a dimension's feed with its delivery."""
+    stamp = f", {spec.load_time} timestamp" if spec.load_time else ""
+    return PartTable(f"{wh.silver(spec)}_history", f"{spec.ddl}, {deliveries.NUMBER_DDL}{stamp}")
 
 
-def raw_stream(spark: SparkSession, wh: Warehouse, spec: FeedSpec, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(raw_schema(spec.text_columns))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(storage.ensure_dir(spark, wh.raw(spec)))
+def load_log(wh: Warehouse) -> PartTable:
+    """What the fact load made of each delivery's rows."""
+    return PartTable(wh.table("silver", "fact_loads"), LOAD_LOG_DDL)
+
+
+def gained_log(wh: Warehouse) -> PartTable:
+    """Days of the fact that each delivery added rows to."""
+    return PartTable(wh.table("silver", "fact_days"), GAINED_DDL)
+
+
+def _seen(fact: PartTable, rows: DataFrame, key: str) -> DataFrame:
+    """Ids of the fact in the ranges that ``rows`` fall into; file statistics rule out the rest."""
+    blocks = sorted(r[0] for r in rows.select(F.shiftright(key, ID_RANGE_BITS)).distinct().collect())
+    ranges: list[list[int]] = []
+    for block in blocks:  # a 32-bit id leaves 4096 blocks at most
+        if ranges and ranges[-1][1] == block - 1:
+            ranges[-1][1] = block
+        else:
+            ranges.append([block, block])
+    near = F.lit(False)
+    for low, high in ranges:
+        near = near | F.col(key).between(low << ID_RANGE_BITS, ((high + 1) << ID_RANGE_BITS) - 1)
+    return fact.read(rows.sparkSession).where(near).select(key)
+
+
+def load_fact(spark: SparkSession, wh: Warehouse, spec: FeedSpec, on_error: str = "null") -> None:
+    fact, log, gained = silver_table(wh, spec), load_log(wh), gained_log(wh)
+    before = fact.state(spark)
+    new = [d for d in deliveries.announced(spark, wh, before["number"]) if spec.feed in d.raw]
+    if not new:
+        return
+    number = new[-1].number
+    newest = date.fromisoformat(before["newest"]) if before.get("newest") else None
+    typed = conform(deliveries.raw_rows(spark, wh, spec, new), spec, keep=(DELIVERY,), on_error=on_error)
+    judged = dedup.with_status(typed, spec, newest)
+    first = dedup.first_admitted(judged.where(F.col("status").isNull()).select(*spec.names, DELIVERY), spec,
+                                 [c for c in spec.names if c != spec.key])
+    if before["parts"]:
+        first = first.join(_seen(fact, typed.where(F.col(spec.key).isNotNull()), spec.key), spec.key, "left_anti")
+    added = stored(first, "admitted")
+
+    days = added.groupBy(DELIVERY, spec.event_time).agg(F.count(F.lit(1)).alias("rows_added")).withColumn(PART, F.lit(number))
+    gained.commit(spark, number, gained.write(days))
+    admitted = gained.read(spark, {str(number)}).groupBy(DELIVERY).agg(F.sum("rows_added").alias("admitted"))
+    valid = F.coalesce(F.col("status") == dedup.LATE, F.lit(True))
+    counts = judged.groupBy(DELIVERY).agg(
+        F.count(F.lit(1)).alias("input_rows"), F.count_if(~valid).alias("invalid"),
+        F.count_if(F.col("status") == dedup.LATE).alias("late"), F.max("watermark").alias("watermark"),
+        F.max(F.when(valid, F.col(spec.event_time))).alias("newest"),
+    ).join(admitted, DELIVERY, "left").withColumn("admitted", F.coalesce("admitted", F.lit(0)))
+    log.commit(spark, number, log.write(counts.withColumn(
+        "duplicate", F.expr("input_rows - invalid - late - admitted")).withColumn(PART, F.lit(number))))
+    now = log.read(spark, {str(number)}).agg(F.max("newest")).first()[0]
+
+    touched = {str(r[0]) for r in gained.read(spark, {str(number)}).select(spec.event_time).distinct().collect()}
+    rows = added.select(*fact.schema.names)
+    if touched & before["parts"].keys():
+        rows = fact.read(spark, touched).unionByName(rows)
+    newest = max((d for d in (now, newest) if d), default=None)
+    # The fact's own log comes last: until then a repeated run does all of this again.
+    fact.commit(spark, number, fact.write(rows.withColumn(PART, F.col(spec.event_time))) if touched else {},
+                newest=newest and newest.isoformat())
+
+
+def load_dimension(spark: SparkSession, wh: Warehouse, spec: FeedSpec, on_error: str = "null", now: datetime | None = None) -> None:
+    """Applies deliveries to the buckets that hold their keys. ``now`` is the load time to stamp."""
+    table, history = silver_table(wh, spec), history_table(wh, spec)
+    new = [d for d in deliveries.announced(spark, wh, table.state(spark)["number"]) if spec.feed in d.raw]
+    if not new:
+        return
+    number, bucket = new[-1].number, F.pmod(F.xxhash64(spec.key), F.lit(spec.buckets))
+    if history.state(spark)["number"] < number:
+        typed = conform(deliveries.raw_rows(spark, wh, spec, new), spec, keep=(DELIVERY,), on_error=on_error)
+        rows = require_not_null(typed, spec.required).distinct()
+        if spec.load_time:
+            rows = stamp_load_time(rows, spec.load_time, now or datetime.now(timezone.utc))
+        history.commit(spark, number, history.write(rows.withColumn(PART, bucket)), replace=False)
+    touched = {part for part, held in history.state(spark)["parts"].items() if held["changed"] > table.state(spark)["number"]}
+    past = history.read(spark, touched)
+    after = (scd1_restate(past, spec.key, spec.names) if spec.load == SCD1
+             else current_row_restate(past, spec.key, spec.names, spec.flag))
+    table.commit(spark, number, table.write(after.withColumn(PART, bucket)) if touched else {})
+
+
+def load_appended(spark: SparkSession, wh: Warehouse, spec: FeedSpec, on_error: str = "null") -> None:
+    """Adds every row with a valid key as sent."""
+    table = silver_table(wh, spec)
+    new = [d for d in deliveries.announced(spark, wh, table.state(spark)["number"]) if spec.feed in d.raw]
+    if new:
+        typed = conform(deliveries.raw_rows(spark, wh, spec, new), spec, keep=(DELIVERY,), on_error=on_error)
+        rows = require_not_null(typed, spec.required).withColumn(PART, F.lit(new[-1].number))
+        table.commit(spark, new[-1].number, table.write(rows))
+
+
+def start_load(spark: SparkSession, wh: Warehouse, spec: FeedSpec, on_error: str = "null") -> StreamingQuery:
+    """Starts the silver load that the spec's load mode calls for; it follows the announced deliveries."""
+    load = load_fact if spec.load == DEDUP_APPEND else load_dimension if spec.load in (SCD1, CURRENT_UPSERT) else load_appended
+    return deliveries.follow(spark, wh, "silver", spec.silver_table, lambda: load(spark, wh, spec, on_error))
+
+
+def read_silver(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> DataFrame:
+    """The current silver table of a spec (empty before its first run)."""
+    return silver_table(wh, spec).read(spark).select(*spec.names)
+
 
+# --- dedup with a capped memory ---------------------------------------------------
 
-def _sink(df: DataFrame, wh: Warehouse, spec: FeedSpec, partition_by: tuple[str, ...] = (),
-          target: str | None = None) -> StreamingQuery:
-    name = target or spec.silver_table
-    writer = (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", wh.checkpoint("silver", name))
-        .trigger(availableNow=True)
-        .queryName(f"silver_{name}")
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.start(wh.table("silver", name))
+# What the query needs of its session: state that may outgrow memory, late
+# rows judged by the batch before (not two before), no batches without data.
+BOUNDED_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
-def fact_query(spark: SparkSession, wh: Warehouse, spec: FeedSpec, bounded: bool = False,
-               target: str | None = None) -> StreamingQuery:
-    """The deduplicating, late-dropping append of the fact table.
+def bounded_fact_query(spark: SparkSession, wh: Warehouse, spec: FeedSpec, target: str) -> StreamingQuery:
+    """A stateful stream from the raw table into ``target`` that forgets an id once its date falls behind the watermark.
 
-    ``bounded=True`` forgets an id once its event time falls behind the
-    watermark (``dropDuplicatesWithinWatermark``), so the dedup state stays
-    the size of the late window instead of growing with every id ever seen;
-    an id re-sent with a newer date after that is admitted again. ``target``
-    names another table for such a variant.
+    Its state stays the size of the late window; an id re-sent with a newer date after that is
+    admitted again. Deliveries that one run finds together share a watermark.
     """
-    raw = raw_stream(spark, wh, spec)
+    raw = spark.readStream.schema(raw_schema(spec.text_columns)).parquet(storage.ensure_dir(spark, wh.raw(spec)))
     typed = conform(raw.withColumn(EVENT_TIME, parse_event_time(spec.event_time)), spec, keep=(EVENT_TIME,))
     valid = require_not_null(typed, spec.required).withWatermark(EVENT_TIME, f"{spec.watermark_days} days")
-    deduped = valid.dropDuplicatesWithinWatermark([spec.key]) if bounded else valid.dropDuplicates([spec.key])
     # The stored date is taken from the event time *after* the dedup: a
     # projection that no longer used the event time would let the optimizer
     # prune it below the dedup, which then silently stops dropping late rows.
-    out = deduped.select(*[utc_date(EVENT_TIME).alias(c) if c == spec.event_time else F.col(c) for c in spec.names])
-    before = {k: spark.conf.get(k, None) for k in FACT_SETTINGS}
-    for k, v in FACT_SETTINGS.items():
+    out = valid.dropDuplicatesWithinWatermark([spec.key]).select(
+        *[utc_date(EVENT_TIME).alias(c) if c == spec.event_time else F.col(c) for c in spec.names])
+    before = {k: spark.conf.get(k, None) for k in BOUNDED_SETTINGS}
+    for k, v in BOUNDED_SETTINGS.items():
         spark.conf.set(k, v)
     try:  # a query keeps the settings it was started with
-        return _sink(out, wh, spec, spec.partition_by, target)
+        return (
+            out.writeStream.format("parquet").outputMode("append").partitionBy(*spec.partition_by)
+            .option("checkpointLocation", wh.checkpoint("silver", target))
+            .trigger(availableNow=True).queryName(f"silver_{target}").start(wh.table("silver", target))
+        )
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
-
-
-def append_query(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> StreamingQuery:
-    """Every row with a valid key, appended as sent."""
-    typed = conform(raw_stream(spark, wh, spec), spec)
-    return _sink(require_not_null(typed, spec.required).select(*spec.names), wh, spec)
-
-
-def dimension_store(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> SnapshotStore:
-    return SnapshotStore(wh.silver(spec), silver_schema(spark, spec))
-
-
-def upsert_query(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> StreamingQuery:
-    """Applies each delivery to the dimension as it stood before it.
-
-    Deliveries that one run finds together are applied one after another, by
-    the day folder their files landed in, so a backlog ends in the same state.
-    """
-    store = dimension_store(spark, wh, spec)
-    landed = F.regexp_extract(SOURCE, r"/(\d{4}/\d{2}/\d{2})/[^/]*$", 1)
-    typed = conform(raw_stream(spark, wh, spec).withColumn(DELIVERY, landed), spec, keep=(DELIVERY,))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        if store.has(session, batch_id):
-            return
-        after = store.read(session, before=batch_id)
-        source = batch.filter(F.col(spec.key).isNotNull())
-        if spec.load == SCD1:
-            after = scd1_upsert(after, source, spec.key, order_by=DELIVERY)
-        else:
-            days = sorted(r[0] for r in source.select(DELIVERY).distinct().collect())
-            for left, day in enumerate(days, start=1 - len(days)):
-                after = current_row_upsert(after, source.filter(F.col(DELIVERY) == day), spec.key, spec.flag)
-                after = storage.stored(after, spec.silver_table) if left else after
-        store.write(after, batch_id)
-
-    return (
-        typed.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", wh.checkpoint("silver", spec.silver_table))
-        .trigger(availableNow=True)
-        .queryName(f"silver_{spec.silver_table}")
-        .start()
-    )
-
-
-def start_load(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> StreamingQuery:
-    """Starts the silver load the spec's load mode calls for."""
-    if spec.load == DEDUP_APPEND:
-        return fact_query(spark, wh, spec)
-    if spec.load in (SCD1, CURRENT_UPSERT):
-        return upsert_query(spark, wh, spec)
-    if spec.load == APPEND:
-        return append_query(spark, wh, spec)
-    raise ValueError(f"unknown load mode {spec.load}")
-
-
-def read_silver(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> DataFrame:
-    """The current silver table of a spec (empty before its first run)."""
-    if spec.load in (SCD1, CURRENT_UPSERT):
-        return dimension_store(spark, wh, spec).read(spark)
-    if not storage.exists(spark, wh.silver(spec)):
-        return spark.createDataFrame([], silver_schema(spark, spec))
-    return spark.read.schema(silver_schema(spark, spec)).parquet(wh.silver(spec))
-
-
-def late_rows_dropped(query: StreamingQuery) -> int:
-    """Rows the run dropped as late, summed over its micro-batches."""
-    return sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])

@@ -111,6 +111,23 @@ def rename(spark: SparkSession, path: str, to: str) -> bool:
     return bool(fs.rename(p, target))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as listings write it."""
+    fs, p = _fs(spark, path)
+    return str(fs.makeQualified(p).toString())
+
+
+def remove_made(spark: SparkSession, folder: str) -> None:
+    """Removes a folder that the caller wrote itself in this run."""
+    fs, p = _fs(spark, folder)
+    fs.delete(p, True)
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.listFiles(p, True).hasNext())
+
+
 def data_bytes(spark: SparkSession, path: str) -> int:
     """Size of all files under ``path``, from file metadata."""
     fs, p = _fs(spark, path)

@@ -68,7 +68,7 @@ def model_fact(deliveries, delay=2):
     for _, rows in sorted(deliveries, key=lambda x: x[0]):
         wm = latest - dt.timedelta(days=delay) if latest else None
         valid = [r for r in rows if r[0] is not None and r[1] is not None]
-        for r in sorted((r for r in valid if wm is None or r[1] > wm), key=lambda r: order_key(r[1:])):
+        for r in sorted((r for r in valid if wm is None or r[1] > wm), key=lambda r: order_key(r[1:]), reverse=True):
             admitted.setdefault(r[0], r)
         if valid:
             top = max(r[1] for r in valid)
