@@ -3,8 +3,9 @@
 Every pair of neighbouring words of every text is joined to the places where it
 stands in the licence templates. A copy of a template votes again and again for
 one diagonal (place in the text less place in the template); words that were
-added or left out shift it a little, so neighbouring diagonals are merged. A
-span counts if enough of its template's pairs are there.
+added or left out shift it a little, so the votes of neighbouring diagonals are merged. A
+span counts if enough different pairs of its template are there, each near its place, so
+that a few words written again and again are no copy.
 
 Case of A-Z is ignored. Null and empty texts have no words and no labels.
 Repeated rows each get their own result; an empty table gives an empty one.
@@ -43,7 +44,7 @@ NOTICES = {
     "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
 }
 
-#: Diagonals at most so far apart belong to one copy of a notice.
+#: A copy of a notice may stray so far from its main diagonal to either side.
 DRIFT = 3
 #: Share of a notice's word pairs that a copy must have.
 COVERAGE = 0.6
@@ -97,16 +98,16 @@ def scan(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     hits = stored(placed.join(F.broadcast(templates(spark)), "pair", "left")
                   .where(F.col("template").isNotNull() | (F.coalesce("at", F.lit(0)) == 0)).drop("pair"), "licence-hits")
     diagonals = hits.where("template is not null").groupBy("row", "template", (F.col("at") - F.col("place")).alias("start")).agg(
-        F.count_distinct("place").alias("votes"), F.first("size").alias("size"))
-    exact = diagonals.where((F.col("template") < len(PHRASES)) & (F.col("votes") == F.col("size"))).select(
+        F.collect_set("place").alias("places"), F.first("size").alias("size"))
+    exact = diagonals.where((F.col("template") < len(PHRASES)) & (F.size("places") == F.col("size"))).select(
         "row", "start", "template", F.lit(1.0).alias("coverage"))
-    along = Window.partitionBy("row", "template").orderBy("start")
-    copies = (diagonals.where(F.col("template") >= len(PHRASES))
-              .withColumn("first", F.coalesce(F.col("start") - F.lag("start").over(along) > DRIFT, F.lit(True)))
-              .withColumn("copy", F.sum(F.col("first").cast("int")).over(along))
-              .groupBy("row", "template", "copy").agg(
-                  F.min("start").alias("start"), F.least(F.lit(1.0), F.sum("votes") / F.first("size")).alias("coverage"))
-              .where(F.col("coverage") >= COVERAGE).select("row", "start", "template", "coverage"))
+    near = Window.partitionBy("row", "template").orderBy("start").rangeBetween(-DRIFT, DRIFT)
+    covered = F.size(F.array_distinct(F.flatten(F.collect_list("places").over(near)))) / F.col("size")
+    own = F.struct("coverage", F.size("places"), -F.col("start"))
+    # Of the diagonals around one copy, the one with the most votes of its own stands for it.
+    copies = (diagonals.where(F.col("template") >= len(PHRASES)).withColumn("coverage", covered).withColumn("own", own)
+              .withColumn("best", F.max("own").over(near)).where((F.col("own") == F.col("best")) & (F.col("coverage") >= COVERAGE))
+              .select("row", "start", "template", "coverage"))
     found = exact.unionByName(copies).groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("start", "template", "coverage"))).alias("found"))
     texts = hits.groupBy("row").agg(F.first("key").alias(key), F.first("n_words").alias("n_words"))
