@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +30,8 @@ from lakeledger.llm.pieces import PieceIds
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
+#: Text that is encoded at once.
+PART_BYTES = 1 << 20
 
 
 class CharacterMap:
@@ -160,22 +163,39 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL)
 
 
-def encode(docs: DataFrame, model: str, text: str = "text", places: bool = True) -> DataFrame:
+def _small(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of about ``PART_BYTES`` of text, so that ids and places of few texts are held at once."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < batch.num_rows:
+        before = sizes[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(sizes, before + PART_BYTES, side="right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
+def encode(docs: DataFrame, model: str, text: str = "text", places: bool = True, check: bool = False) -> DataFrame:
     """Adds ``ids``, and ``places`` if asked for, to each row; columns of these names are replaced.
 
-    Piece k covers the UTF-8 bytes of the text from ``places[k]`` to ``places[k + 1]``.
+    Piece k covers the UTF-8 bytes of the text from ``places[k]`` to ``places[k + 1]``. With
+    ``check`` the ids are decoded again, and ``decoded_sha256`` tells what they stand for.
     """
     new = T.StructType().add("ids", T.ArrayType(T.IntegerType()))
     if places:
-        new = new.add("places", T.ArrayType(T.LongType()))
+        new = new.add("places", T.ArrayType(T.IntegerType()))
+    if check:
+        new = new.add("decoded_sha256", T.StringType())
     docs = docs.drop(*(set(new.names) - {text}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        lists = pa.list_(pa.int32())
+        for batch in (part for whole in batches for part in _small(whole, text)):
             found = [encoder(model).encode(x or "") for x in batch.column(text).to_pylist()]
-            columns = [pa.array([x[0].view(np.int32) for x in found], pa.list_(pa.int32()))]
+            columns = [pa.array([x[0].view(np.int32) for x in found], lists)]
             if places:
-                columns.append(pa.array([x[1] for x in found], pa.list_(pa.int64())))
+                columns.append(pa.array([x[1].astype(np.int32) for x in found], lists))
+            if check:
+                columns.append(pa.array([hashlib.sha256(encoder(model).decode(x[0].tolist()).encode()).hexdigest() for x in found]))
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *new.names])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *new.fields]))
