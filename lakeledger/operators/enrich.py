@@ -14,6 +14,10 @@ row with NULL attributes and NULL keys never match:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +54,19 @@ def flatten_customer_accounts(current: DataFrame, accounts: DataFrame) -> DataFr
     )
 
 
+@contextmanager
+def cached_dimension(dimension: DataFrame) -> Iterator[DataFrame]:
+    """``dimension`` kept by the executors while the block runs, for jobs that read it more than once.
+
+    Jobs must end inside the block: it lets go of the rows however it is left.
+    """
+    held = dimension.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """``df``, written once, and hinted for broadcast if its files hold at most
     ``limit`` bytes.
@@ -84,12 +101,15 @@ def gold_transactions(
     branches: DataFrame,
     products: DataFrame,
     broadcast_lookups: bool | None = None,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """The wide table: every fact row with customer, account, branch and
-    product attributes; repeated dimension rows multiply fact rows."""
-    pairs = flatten_customer_accounts(current_customers(customers), accounts).filter(
-        F.col("account_id").isNotNull()
-    ).select("account_id", "customer_id", "first_name", "last_name", "risk_rating", "country", "account_type")
+    product attributes; repeated dimension rows multiply fact rows. ``pairs``
+    may hand in the flattened customers and accounts if they are at hand."""
+    if pairs is None:
+        pairs = flatten_customer_accounts(current_customers(customers), accounts)
+    pairs = pairs.filter(F.col("account_id").isNotNull()).select(
+        "account_id", "customer_id", "first_name", "last_name", "risk_rating", "country", "account_type")
     enriched = fact.select(
         "transaction_id", "account_id", "product_id", "branch_id", "transaction_date", "amount",
         "transaction_type", "channel",

@@ -62,9 +62,14 @@ def value_bounds(df: DataFrame, cols: list[str], buckets: int) -> list[list]:
     """For each column, values that cut its rows into about ``buckets`` equal parts.
 
     They are whole values from a sample of ``SAMPLE_ROWS`` rows (those with the
-    smallest hashes), so any type that Spark can order works.
+    smallest hashes), so any type that Spark can order works. Tasks leave out what
+    a sample of twice the size would not hold before they sort.
     """
-    rows = df.select(*cols, F.xxhash64(*df.columns).alias("_h")).orderBy("_h").limit(SAMPLE_ROWS).collect()
+    hashed = df.select(*cols, F.xxhash64(*df.columns).alias("_h"))
+    share = 2 * SAMPLE_ROWS / max(df.count(), 1)
+    if share < 1:
+        hashed = hashed.where(F.col("_h") < int(-(1 << 63) + share * (1 << 64)))
+    rows = hashed.orderBy("_h").limit(SAMPLE_ROWS).collect()
     out = []
     for c in cols:
         values = sorted(r[c] for r in rows if r[c] is not None)
@@ -98,15 +103,19 @@ def zorder(df: DataFrame, cols: list[str], n_files: int, bits: int = 8, finer: i
     Files are cut at the edges of Z-order cells (the code's top
     ``log2(n_files) + finer`` bits) rather than at arbitrary code values, so a
     file never straddles two distant regions of the curve and its min/max
-    stay tight on every column. A cell is never split, so empty cells leave
-    fewer files than asked for.
+    stay tight on every column. Only a cell that holds more than a file's share of
+    the rows is cut again, by its own values and then by a hash of the row, so that
+    one frequent value gives files of like size. Empty cells leave fewer files.
     """
     buckets = [rank_bucket(F.col(c), b) for c, b in zip(cols, value_bounds(df, cols, 1 << bits))]
     z = df.withColumn("_z", interleave(buckets, bits))
     prefix = min(bits * len(cols), math.ceil(math.log2(max(n_files, 1))) + finer)
     cells = z.withColumn("_cell", F.shiftright(F.col("_z"), bits * len(cols) - prefix))
+    sizes = {r[0]: r[1] for r in cells.groupBy("_cell").count().collect()}  # as many as the prefix tells apart
+    busy = F.col("_cell").isin([c for c, n in sizes.items() if n * n_files > sum(sizes.values())])
+    inside = [F.when(busy, x) for x in (F.col("_z"), *map(F.col, cols), F.xxhash64(*df.columns))]
     return (
-        cells.repartitionByRange(n_files, "_cell")
+        cells.repartitionByRange(n_files, "_cell", *inside)
         .sortWithinPartitions("_z")
         .drop("_z", "_cell")
     )

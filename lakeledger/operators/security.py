@@ -67,29 +67,31 @@ def secure_rows(gold: DataFrame, grants: DataFrame, levels: DataFrame, user: str
     return column_mask(row_filter(gold, grants, user), levels, user)
 
 
-def create_secure_view(spark: SparkSession, view: str, gold_table: str, grants_table: str, levels_table: str) -> None:
-    """A SQL view applying both policies for the session's ``current_user()``.
+def create_secure_view(spark: SparkSession, view: str, gold_table: str, grants_table: str, levels_table: str,
+                       user: str | None = None, temporary: bool = False) -> None:
+    """A SQL view applying both policies for the session's ``current_user()``, or for a ``user`` that a shared session names.
 
     The policies are subqueries over the metadata tables, so every query of
     the view sees the grants as they are at that moment.
     """
     cols = spark.table(gold_table).columns
+    who = "current_user()" if user is None else "'" + user.replace("\\", "\\\\").replace("'", "\\'") + "'"
     select = ",\n  ".join(
-        f"CASE WHEN EXISTS (SELECT 1 FROM {levels_table} l WHERE l.user_name = current_user() "
+        f"CASE WHEN EXISTS (SELECT 1 FROM {levels_table} l WHERE l.user_name = {who} "
         f"AND l.access_level = '{ADMIN}') THEN g.{c} ELSE '{MASK}' END AS {c}"
         if c in MASKED_COLUMNS
         else f"g.{c}"
         for c in cols
     )
     spark.sql(
-        f"""CREATE OR REPLACE VIEW {view} AS
+        f"""CREATE OR REPLACE {'TEMPORARY ' if temporary else ''}VIEW {view} AS
 SELECT
   {select}
 FROM {gold_table} g
 WHERE EXISTS (SELECT 1 FROM {grants_table} a
-              WHERE a.user_name = current_user() AND a.branch_name = '{ALL_BRANCHES}')
+              WHERE a.user_name = {who} AND a.branch_name = '{ALL_BRANCHES}')
    OR g.branch_name IN (SELECT a.branch_name FROM {grants_table} a
-                        WHERE a.user_name = current_user() AND a.branch_name IS NOT NULL)"""
+                        WHERE a.user_name = {who} AND a.branch_name IS NOT NULL)"""
     )
 
 

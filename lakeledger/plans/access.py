@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from lakeledger.operators import security
 from lakeledger.plans.gold import gold_from_silver
 from lakeledger.plans.silver import Silver
 from lakeledger.sources.feeds import read_table
+from lakeledger.streaming.storage import stored
 
 GRANTS = "access_grants"
 LEVELS = "access_levels"
@@ -41,11 +44,15 @@ def pii_column_mask(spark: SparkSession, folder: str, user: str | None = None) -
     return security.column_mask(_gold(spark, folder), read_table(spark, folder, LEVELS), querying_user(spark, user))
 
 
-def secure_gold_view(spark: SparkSession, folder: str, user: str | Column | None = None) -> DataFrame:
-    """The wide table as ``user`` may see it: branch filter and name mask."""
-    return security.secure_rows(
-        _gold(spark, folder), read_table(spark, folder, GRANTS), read_table(spark, folder, LEVELS), querying_user(spark, user)
-    )
+def secure_gold_view(spark: SparkSession, folder: str, user: str | None = None) -> DataFrame:
+    """The wide table as ``user`` may see it: a view over the written table that applies branch filter and name mask."""
+    name = f"secure_gold_{uuid.uuid4().hex}"
+    parts = {"wide": stored(_gold(spark, folder), "wide"), "grants": read_table(spark, folder, GRANTS), "levels": read_table(spark, folder, LEVELS)}
+    for part, df in parts.items():
+        df.createTempView(f"{name}_{part}")
+    who = querying_user(spark, user)
+    security.create_secure_view(spark, name, *(f"{name}_{part}" for part in parts), user=who if isinstance(who, str) else None, temporary=True)
+    return spark.table(name)
 
 
 def user_branch_daily_totals(spark: SparkSession, folder: str, user: str | None = None) -> DataFrame:

@@ -12,9 +12,9 @@ from lakeledger.plans.silver import Silver, typed_feed
 from lakeledger.spec import ACCOUNTS, BRANCHES, CUSTOMERS, DELIVERY, PRODUCTS, TRANSACTIONS, require_not_null
 
 
-def gold_from_silver(silver: Silver, broadcast_lookups: bool | None = None) -> DataFrame:
+def gold_from_silver(silver: Silver, broadcast_lookups: bool | None = None, pairs: DataFrame | None = None) -> DataFrame:
     return enrich.gold_transactions(
-        silver.transactions, silver.customers, silver.accounts, silver.branches, silver.products, broadcast_lookups
+        silver.transactions, silver.customers, silver.accounts, silver.branches, silver.products, broadcast_lookups, pairs
     )
 
 

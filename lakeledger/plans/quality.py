@@ -36,6 +36,7 @@ from lakeledger.spec import (
     conform,
 )
 from lakeledger.functions.parse import parse_date, reads_true, to_int_id
+from lakeledger.streaming.storage import stored
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -73,16 +74,16 @@ def classified_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def txn_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed transaction rows the fact load does not admit, with the reason."""
+    """Landed transaction rows the fact load does not admit, with the reason, written as a table of their own."""
     c = classified_transactions(spark, folder).filter(F.col("status") != "admitted")
-    return c.select(
+    return stored(c.select(
         SOURCE_FILE,
         LANDED_AT,
         F.col("_raw_id").alias("transaction_id"),
         F.col("_raw_date").alias("transaction_date"),
         F.col("_raw_amount").alias("amount"),
         F.col("status").alias("reason"),
-    )
+    ), "quarantine")
 
 
 def late_transaction_drops(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,7 +223,7 @@ def orphan_account_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_transaction_refs(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and kind of reference, fact rows pointing to no dimension row."""
-    s = Silver(spark, folder)
+    s = Silver(spark, folder).fact_once()
     refs = (
         ("account", "account_id", s.accounts, False),
         ("branch", "branch_id", s.branches, True),
@@ -249,7 +250,7 @@ def orphan_transaction_refs(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and money per booking day in the feed, the fact and the wide table."""
-    s = Silver(spark, folder)
+    s = Silver(spark, folder).fact_once()
     feed = read_feed(spark, folder, TRANSACTIONS).select(parse_date("transaction_date").alias("transaction_date"))
     feed = feed.filter(F.col("transaction_date").isNotNull()).groupBy("transaction_date").agg(
         F.count(F.lit(1)).alias("feed_rows")
@@ -278,29 +279,28 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def gold_fanout_check(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions appearing more than once in the wide table, with the
     number of matching rows in each lookup."""
-    s = Silver(spark, folder)
-    multi = gold_from_silver(s).groupBy("transaction_id").agg(F.count(F.lit(1)).alias("gold_rows")).filter(
-        F.col("gold_rows") > 1
-    )
-    facts = multi.join(s.transactions.select("transaction_id", "account_id", "branch_id", "product_id"), "transaction_id")
-    pairs = enrich.flatten_customer_accounts(enrich.current_customers(s.customers), s.accounts)
+    s = Silver(spark, folder).fact_once()
 
     def counts(df: DataFrame, key: str, name: str) -> DataFrame:
         return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
-    out = (
-        facts.join(counts(pairs, "account_id", "account_matches"), "account_id", "left")
-        .join(counts(s.branches, "branch_id", "branch_matches"), "branch_id", "left")
-        .join(counts(s.products, "product_id", "product_matches"), "product_id", "left")
-    )
-    zero = F.lit(0).cast("long")
-    return out.select(
-        "transaction_id",
-        "gold_rows",
-        F.coalesce("account_matches", zero).alias("account_matches"),
-        F.coalesce("branch_matches", zero).alias("branch_matches"),
-        F.coalesce("product_matches", zero).alias("product_matches"),
-    )
+    with enrich.cached_dimension(enrich.flatten_customer_accounts(enrich.current_customers(s.customers), s.accounts)) as pairs:
+        multi = gold_from_silver(s, pairs=pairs).groupBy("transaction_id").agg(
+            F.count(F.lit(1)).alias("gold_rows")).filter(F.col("gold_rows") > 1)
+        facts = multi.join(s.transactions.select("transaction_id", "account_id", "branch_id", "product_id"), "transaction_id")
+        out = (
+            facts.join(counts(pairs, "account_id", "account_matches"), "account_id", "left")
+            .join(counts(s.branches, "branch_id", "branch_matches"), "branch_id", "left")
+            .join(counts(s.products, "product_id", "product_matches"), "product_id", "left")
+        )
+        zero = F.lit(0).cast("long")
+        return stored(out.select(
+            "transaction_id",
+            "gold_rows",
+            F.coalesce("account_matches", zero).alias("account_matches"),
+            F.coalesce("branch_matches", zero).alias("branch_matches"),
+            F.coalesce("product_matches", zero).alias("product_matches"),
+        ), "fanout")
 
 
 def dimension_change_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -250,7 +250,7 @@ def running_account_totals(spark: SparkSession, folder: str) -> DataFrame:
 def hot_account_daily_profile(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
     """Daily activity by normalised type of accounts holding at least
     ``min_share`` of all fact rows with an account."""
-    fact = Silver(spark, folder).transactions.filter(F.col("account_id").isNotNull())
+    fact = Silver(spark, folder).fact_once().transactions.filter(F.col("account_id").isNotNull())
     total = fact.select(F.count(F.lit(1))).scalar()
     busy = fact.groupBy("account_id").agg(F.count(F.lit(1)).alias("n")).filter(
         F.col("n") >= F.lit(min_share) * total

@@ -27,6 +27,7 @@ from lakeledger.spec import (
     conform,
     require_not_null,
 )
+from lakeledger.streaming.storage import stored
 
 
 def typed_feed(spark: SparkSession, folder: str, spec: FeedSpec, tag: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -76,6 +77,11 @@ class Silver:
     spark: SparkSession
     folder: str
 
+    def fact_once(self) -> Silver:
+        """The same tables with the fact written first, for plans that read it several times."""
+        self.transactions = stored(self.transactions, "fact")
+        return self
+
     @cached_property
     def transactions(self) -> DataFrame:
         return silver_transactions(self.spark, self.folder)

@@ -101,3 +101,12 @@ def test_clustering_tells_apart_names_that_begin_alike(spark, scratch_dir):
     layout.write_clustered(names, f"{scratch_dir}/names", ["name"], 8)
     assert len(layout.candidate_files(spark, f"{scratch_dir}/names", "name", "Branch of the north 123")) <= 2
     assert spark.read.parquet(f"{scratch_dir}/names").count() == 4000
+
+
+def test_a_value_that_half_the_rows_share_fills_files_of_like_size(spark, scratch_dir):
+    rows = spark.range(8000).selectExpr("if(id % 2 = 0, 7, id) k", "if(id % 2 = 0, 'x', concat('n', id % 50)) name", "id")
+    layout.write_clustered(rows, f"{scratch_dir}/busy", ["k", "name"], 8)
+    found = spark.read.parquet(f"{scratch_dir}/busy")
+    sizes = [r[1] for r in found.groupBy(F.col("_metadata.file_path")).count().collect()]
+    assert sum(sizes) == 8000 and found.distinct().count() == 8000
+    assert max(sizes) <= 2000 and len(layout.candidate_files(spark, f"{scratch_dir}/busy", "k", 7)) >= 3

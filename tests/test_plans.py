@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
+from lakeledger.operators import enrich
 from lakeledger.plans import gold, reports, silver
 from tests.conftest import folder
 
@@ -34,3 +38,14 @@ def test_fact_is_never_shuffled_by_delivery(spark):
 def test_top_k_limits_each_task_before_the_shuffle(spark):
     plan = _plan(reports.top_accounts_by_month(spark, folder("sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_a_cached_dimension_serves_two_users_and_is_let_go(spark):
+    source = spark.range(100).withColumnRenamed("id", "account_id").groupBy("account_id").count()
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(RuntimeError):
+        with enrich.cached_dimension(source) as dimension:
+            users = [dimension.where("account_id > 5"), spark.range(9).join(dimension, F.col("id") == F.col("account_id"))]
+            assert [df.count() for df in users] == [94, 9] and all("InMemoryTableScan" in plan(df) for df in users)
+            raise RuntimeError("a job failed")
+    assert not dimension.is_cached and "InMemoryTableScan" not in plan(source.where("account_id > 5"))
