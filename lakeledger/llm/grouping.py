@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.llm.words import mix
 from lakeledger.streaming.storage import stored
 
 #: Rows of one key that one task compares; larger keys are cut into blocks of half of it.
@@ -53,8 +54,8 @@ def in_cells(members: DataFrame) -> DataFrame:
 class Bags:
     """Rows of hashes that are compared by how many they have in common."""
 
-    def __init__(self, rows: list[bytes]) -> None:
-        parts = [np.frombuffer(x, np.uint64) for x in rows]
+    def __init__(self, rows: list[bytes], kind: type = np.uint64) -> None:
+        parts = [np.frombuffer(x, kind) for x in rows]
         self.size = np.array([len(x) for x in parts], np.int64)
         self.begin = np.cumsum(self.size) - self.size
         self.hashes = np.concatenate(parts)
@@ -107,10 +108,10 @@ def spanning_links(cell: np.ndarray, linked: Linked, small: int = 8) -> tuple[np
     return np.concatenate(left), np.concatenate(right)
 
 
-def links_in_cells(members: DataFrame, compare: Callable[[pa.RecordBatch], Linked]) -> DataFrame:
-    """Distinct links ``(a, b)``, a > b, of nodes that share a cell and that ``compare`` links."""
+def _shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """``(rows, cell, node)`` of whole cells, without rows that are alone in theirs."""
 
-    def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def whole_cells() -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
             rows = batch if rest is None else pa.concat_batches([rest, batch])
@@ -122,16 +123,21 @@ def links_in_cells(members: DataFrame, compare: Callable[[pa.RecordBatch], Linke
         if rest is not None and rest.num_rows:
             yield rest
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_cells(batches):
-            cell = rows.column("cell").to_numpy(zero_copy_only=False)
-            same = cell[1:] == cell[:-1]
-            shared = np.flatnonzero(np.append(same, False) | np.insert(same, 0, False))
-            if not len(shared):
-                continue
+    for rows in whole_cells():
+        cell = rows.column("cell").to_numpy(zero_copy_only=False)
+        same = cell[1:] == cell[:-1]
+        shared = np.flatnonzero(np.append(same, False) | np.insert(same, 0, False))
+        if len(shared):
             rows = rows.take(pa.array(shared))
-            node = rows.column("node").to_numpy(zero_copy_only=False)
-            i, j = spanning_links(cell[shared], compare(rows))
+            yield rows, cell[shared], rows.column("node").to_numpy(zero_copy_only=False)
+
+
+def links_in_cells(members: DataFrame, compare: Callable[[pa.RecordBatch], Linked]) -> DataFrame:
+    """Distinct links ``(a, b)``, a > b, of nodes that share a cell and that ``compare`` links."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, cell, node in _shared_cells(batches):
+            i, j = spanning_links(cell, compare(rows))
             a, b = np.maximum(node[i], node[j]), np.minimum(node[i], node[j])
             pair = np.unique(np.stack((a[a != b], b[a != b])), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pair[0]), pa.array(pair[1])], ["a", "b"])
@@ -140,6 +146,43 @@ def links_in_cells(members: DataFrame, compare: Callable[[pa.RecordBatch], Linke
             .mapInArrow(link, "a bigint, b bigint").distinct())
 
 
+def connected(count: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``count`` rows, the smallest row that the links between i and j reach."""
+    label = np.arange(count)
+    while True:
+        least = np.minimum(label[i], label[j])
+        new = label.copy()
+        np.minimum.at(new, label[i], least)
+        np.minimum.at(new, label[j], least)
+        new = new[new]
+        if np.array_equal(new, label):
+            return label
+        label = new
+
+
+def groups_in_cells(members: DataFrame, compare: Callable[[pa.RecordBatch], Linked]) -> DataFrame:
+    """Distinct ``(key, node)``: the nodes that ``compare`` connects inside a cell.
+
+    Unlike components over all cells, such a group never outgrows its cell. The
+    same nodes have the same key in every cell, so most repeats fall away.
+    """
+
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, cell, node in _shared_cells(batches):
+            label = connected(len(cell), *spanning_links(cell, compare(rows)))
+            label, node = np.unique(np.stack((label, node)), axis=1)
+            first = np.flatnonzero(np.diff(label, prepend=-1))
+            size = np.diff(first, append=len(label))
+            with np.errstate(over="ignore"):
+                key = mix(np.add.reduceat(mix(node.view(np.uint64)), first) + size.astype(np.uint64))
+            several = np.repeat(size > 1, size)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(key, size)[several].view(np.int64)), pa.array(node[several])], ["key", "node"])
+
+    return (members.repartition("cell").sortWithinPartitions("cell")
+            .mapInArrow(group, "key bigint, node bigint").distinct())
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(node, component)``: the smallest node that each linked node reaches.
 
