@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.llm.words import mix
@@ -132,8 +132,11 @@ def _shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
             yield rows, cell[shared], rows.column("node").to_numpy(zero_copy_only=False)
 
 
-def links_in_cells(members: DataFrame, compare: Callable[[pa.RecordBatch], Linked]) -> DataFrame:
-    """Distinct links ``(a, b)``, a > b, of nodes that share a cell and that ``compare`` links."""
+def links_in_cells(members: DataFrame, compare: Callable[[pa.RecordBatch], Linked], by: Column | str = "cell") -> DataFrame:
+    """Distinct links ``(a, b)``, a > b, of nodes that share a cell and that ``compare`` links.
+
+    Cells of equal ``by`` go to one task.
+    """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, cell, node in _shared_cells(batches):
@@ -142,7 +145,7 @@ def links_in_cells(members: DataFrame, compare: Callable[[pa.RecordBatch], Linke
             pair = np.unique(np.stack((a[a != b], b[a != b])), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pair[0]), pa.array(pair[1])], ["a", "b"])
 
-    return (members.repartition("cell").sortWithinPartitions("cell")
+    return (members.repartition(by).sortWithinPartitions("cell")
             .mapInArrow(link, "a bigint, b bigint").distinct())
 
 
@@ -164,7 +167,8 @@ def groups_in_cells(members: DataFrame, compare: Callable[[pa.RecordBatch], Link
     """Distinct ``(key, node)``: the nodes that ``compare`` connects inside a cell.
 
     Unlike components over all cells, such a group never outgrows its cell. The
-    same nodes have the same key in every cell, so most repeats fall away.
+    same nodes have the same key in every cell, so most repeats fall away. Keys
+    of groups with the same smallest node begin with the same 32 bits.
     """
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,6 +179,8 @@ def groups_in_cells(members: DataFrame, compare: Callable[[pa.RecordBatch], Link
             size = np.diff(first, append=len(label))
             with np.errstate(over="ignore"):
                 key = mix(np.add.reduceat(mix(node.view(np.uint64)), first) + size.astype(np.uint64))
+                high = np.uint64(0xFFFFFFFF00000000)
+                key = mix(node[first].view(np.uint64)) & high | key & ~high
             several = np.repeat(size > 1, size)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(key, size)[several].view(np.int64)), pa.array(node[several])], ["key", "node"])

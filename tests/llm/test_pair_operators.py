@@ -128,7 +128,7 @@ def test_lines_up_to_the_limit_of_edits_are_found(spark):
     assert found.doc_id == 1 and min(share.values()) >= 95, share
 
 
-def test_edit_distances():
+def test_edits():
     def plain(a, b):
         row = list(range(len(b) + 1))
         for i, x in enumerate(a, 1):
@@ -138,8 +138,13 @@ def test_edit_distances():
         return row[-1]
 
     rng = np.random.default_rng(1)
-    a, b = ([rng.integers(0, 4, rng.integers(1, 12)).astype(np.uint64) for _ in range(60)] for _ in range(2))
-    assert repeated_lines.edit_distances(a, b).tolist() == [plain(x, y) for x, y in zip(a, b)]
+    for size in [12] * 200 + [90] * 20:
+        a, b = (rng.integers(0, 4, rng.integers(0, size)) for _ in range(2))
+        n = plain(a.tolist(), b.tolist())
+        assert repeated_lines.edits(a.tolist(), b.tolist(), 90) == n
+        assert all((repeated_lines.edits(a.tolist(), b.tolist(), most) <= most) == (n <= most) for most in range(12))
+        a, b = repeated_lines.without_common_ends(a, b)
+        assert plain(a.tolist(), b.tolist()) == n
 
 
 @pytest.mark.parametrize("block", [32_000_000, 200])
