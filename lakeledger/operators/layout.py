@@ -79,19 +79,24 @@ def value_bounds(df: DataFrame, cols: list[str], buckets: int) -> list[list]:
 
 
 def rank_bucket(value: Column, bounds: list) -> Column:
-    """How many bounds are not above ``value`` (0..len(bounds)); NULL -> 0."""
+    """How many of the sorted bounds are not above ``value`` (0..len(bounds)); NULL -> 0.
+
+    Found by halving: 255 bounds take eight comparisons.
+    """
     if not bounds:
         return F.lit(0)
-    return F.coalesce(F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= value)), F.lit(0))
+    held = F.array(*map(F.lit, bounds))
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get(held, at + step - 1) <= value, step).otherwise(0))
 
 
 def interleave(buckets: list[Column], bits: int) -> Column:
     """Morton (Z-order) code of the buckets: bit ``i`` of bucket ``j`` goes to
-    position ``i * k + j``."""
+    position ``i * k + j``. The spread bits are looked up, so that each row's
+    bucket is computed once and not for every bit."""
     k = len(buckets)
     terms = [
-        F.shiftleft(F.shiftright(b, i).bitwiseAND(F.lit(1)).cast("long"), i * k + j)
-        for i in range(bits)
+        F.get(F.array(*[F.lit(sum((n >> i & 1) << i * k + j for i in range(bits))).cast("long") for n in range(1 << bits)]), b)
         for j, b in enumerate(buckets)
     ]
     return reduce(lambda a, t: a.bitwiseOR(t), terms)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -110,3 +111,14 @@ def test_a_value_that_half_the_rows_share_fills_files_of_like_size(spark, scratc
     sizes = [r[1] for r in found.groupBy(F.col("_metadata.file_path")).count().collect()]
     assert sum(sizes) == 8000 and found.distinct().count() == 8000
     assert max(sizes) <= 2000 and len(layout.candidate_files(spark, f"{scratch_dir}/busy", "k", 7)) >= 3
+
+
+def test_zorder_codes_compute_each_bucket_once(spark):
+    bounds = list(range(0, 2550, 10))
+    rows = spark.range(-5, 2600).selectExpr("if(id = -5, null, id) v", "id % 7 w")
+    buckets = [layout.rank_bucket(F.col("v"), bounds), layout.rank_bucket(F.col("w"), [3, 5])]
+    coded = rows.select("v", "w", layout.interleave(buckets, 8).alias("z"))
+    assert coded._jdf.queryExecution().analyzed().toString().count("aggregate(") == 2
+    for v, w, z in coded.collect():
+        a, b = 0 if v is None else bisect_right(bounds, v), bisect_right([3, 5], w)
+        assert z == sum((a >> i & 1) << 2 * i | (b >> i & 1) << 2 * i + 1 for i in range(8))
