@@ -52,3 +52,13 @@ def test_deliveries_landed_together_are_applied_in_order(spark, wh):
     refresh.load_silver(spark, wh, (ACCOUNTS, CUSTOMERS))
     assert [r.status for r in silver.read_silver(spark, wh, ACCOUNTS).collect()] == ["CLOSED"]
     assert [r.last_name for r in silver.read_silver(spark, wh, CUSTOMERS).collect()] == ["A"]
+
+
+def test_headers_are_found_without_reading_the_rows(spark, tmp_path):
+    # Files made up for this test.
+    (tmp_path / "a b.csv").write_bytes("﻿id,\"first, last\" \r\n1,x\r\n".encode())
+    (tmp_path / "empty.csv").write_bytes(b"")
+    spark.sparkContext.setJobGroup("headers", "headers")
+    found = bronze.file_headers(spark, [f"file:{tmp_path}/a b.csv", f"file:{tmp_path}/empty.csv"])
+    assert found == {f"file:{tmp_path}/a b.csv": ["id", "first, last"]}
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
