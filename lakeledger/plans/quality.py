@@ -8,7 +8,7 @@ table it explains.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.operators import enrich
@@ -132,6 +132,15 @@ def duplicate_transaction_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of all columns of a row: 32 bytes that tell rows apart as all their text does.
+
+    Each value follows its length, so that neither NULL and empty text nor shifted values give the same digest.
+    """
+    text = [F.col(c).cast("string") if t != "timestamp" else F.unix_micros(c).cast("string") for c, t in df.dtypes]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in text]), 256))
+
+
 def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing feed: rows, unusable keys, unparseable dates and exact repeats."""
     parts = []
@@ -147,7 +156,7 @@ def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
                 F.count(F.lit(1)).alias("rows"),
                 F.sum(to_int_id(spec.key).isNull().cast("long")).alias("bad_key"),
                 F.sum(bad_date.cast("long")).alias("bad_date"),
-                F.countDistinct(F.struct(*raw.columns)).alias("_distinct"),
+                F.countDistinct(row_digest(raw)).alias("_distinct"),
             ).select(
                 F.lit(spec.feed).alias("feed"),
                 "rows",

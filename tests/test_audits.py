@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from lakeledger.plans import audits
+from lakeledger.plans.quality import row_digest
 from lakeledger.spec import ACCOUNTS, BRANCHES, CUSTOMERS, PRODUCTS, TRANSACTIONS, conform
 
 DAY = lambda n: dt.date(2024, 1, n)
@@ -77,3 +78,10 @@ def test_strict_loads(spark, folder):
     with pytest.raises(Exception, match="transactions.amount cannot hold: 1,0"):
         conform(feed.filter("transaction_id = '5'"), TRANSACTIONS, on_error="fail").collect()
     assert conform(feed.filter("transaction_id = '4'"), TRANSACTIONS, on_error="fail").count() == 1
+
+
+def test_row_digests_tell_rows_apart_as_their_columns_do(spark):
+    # Rows made up for this test.
+    rows = spark.createDataFrame([("a", "b"), ("ab", ""), ("", "ab"), ("ab", None), (None, "ab"), ("a", "b"), (None, None), ("-", "-")], "x string, y string")
+    digests = [bytes(r[0]) for r in rows.select(row_digest(rows)).collect()]
+    assert len(set(digests)) == 7 and {len(d) for d in digests} == {32}
