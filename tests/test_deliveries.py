@@ -104,6 +104,20 @@ def test_a_strict_load_refuses_a_delivery_whole(spark, scratch_dir, spec, good,
     assert silver.read_silver(spark, wh, spec).count() > 1
 
 
+def test_known_ids_are_never_broadcast(spark, scratch_dir):
+    wh, log = Warehouse.under(scratch_dir), spark._jsparkSession.sharedState().statusStore()
+    for day in (3, 4):
+        land(spark, wh, TRANSACTIONS, day, [f"{i},1,1,1,2024-01-03,5.00,DEBIT,ATM" for i in range(day, 20 + day)])
+        refresh.ingest(spark, wh, (TRANSACTIONS,))
+        before = log.executionsCount()
+        refresh.load_silver(spark, wh, (TRANSACTIONS,))
+    runs = log.executionsList(before, 1000)
+    joins = [line for i in range(runs.size()) for line in runs.apply(i).physicalPlanDescription().splitlines()
+             if "Join LeftAnti" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert silver.read_silver(spark, wh, TRANSACTIONS).count() == 21
+
+
 def test_customers_keep_their_load_time(spark, scratch_dir):
     wh = Warehouse.under(scratch_dir)
     land(spark, wh, CUSTOMERS, 3, ["1,A,B,,,DE,LOW,01-01-2024,,TRUE"])
