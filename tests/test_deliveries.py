@@ -118,6 +118,29 @@ def test_known_ids_are_never_broadcast(spark, scratch_dir):
     assert silver.read_silver(spark, wh, TRANSACTIONS).count() == 21
 
 
+def test_bounded_loads_forget_old_ids(spark, scratch_dir):
+    single, backlog = Warehouse.under(f"{scratch_dir}/single"), Warehouse.under(f"{scratch_dir}/backlog")
+    # Id 1 comes again: while it is known, after it was forgotten, and once more while it is known.
+    sent = {3: [(1, 3), (2, 3)], 5: [(1, 5), (3, 5)], 7: [(3, 7), (4, 8), (4, 8)], 9: [(5, 9), (5, 2)], 10: [(1, 10), (2, 5)], 11: [(1, 11)]}
+    for day, rows in sent.items():
+        for wh in (single, backlog):
+            land(spark, wh, TRANSACTIONS, day, [f"{i},1,1,1,2024-01-{at:02d},5.00,DEBIT,ATM" for i, at in rows])
+            if wh is single or day in (7, 11):
+                refresh.ingest(spark, wh, (TRANSACTIONS,))
+                refresh.await_all([silver.bounded_fact_query(spark, wh, TRANSACTIONS, "bounded")])
+    want = [(1, 3), (1, 10), (2, 3), (3, 5), (4, 8), (5, 9)]
+    for wh in (single, backlog):
+        found = silver.read_bounded(spark, wh, TRANSACTIONS, "bounded").collect()
+        assert sorted((r["transaction_id"], r["transaction_date"].day) for r in found) == want
+        # Only ids of the late window are remembered.
+        assert {r[0] for r in silver.remembered_ids(wh, TRANSACTIONS, "bounded").read(spark).collect()} == {1, 4, 5}
+    # A load that died before it noted its ids is repeated without adding its rows twice.
+    last = f"{silver.remembered_ids(backlog, TRANSACTIONS, 'bounded').path}/log/0000000005.json"
+    storage.remove_made(spark, last)
+    silver.load_bounded_fact(spark, backlog, TRANSACTIONS, "bounded")
+    assert storage.exists(spark, last) and silver.read_bounded(spark, backlog, TRANSACTIONS, "bounded").count() == len(want)
+
+
 def test_customers_keep_their_load_time(spark, scratch_dir):
     wh = Warehouse.under(scratch_dir)
     land(spark, wh, CUSTOMERS, 3, ["1,A,B,,,DE,LOW,01-01-2024,,TRUE"])
