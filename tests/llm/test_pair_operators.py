@@ -146,6 +146,27 @@ def test_edits():
         a, b = repeated_lines.without_common_ends(a, b)
         assert plain(a.tolist(), b.tolist()) == n
 
+    lines = [rng.integers(0, 9, n).astype(np.uint32) for n in rng.integers(1, 30, 40)]
+    lines += [np.delete(x, len(x) // 2) for x in lines if len(x) > 1]
+    bags = grouping.Bags([x.tobytes() for x in lines], np.uint32)
+    i, j = (x.ravel() for x in np.indices((len(lines), len(lines))))
+    exact = np.array([plain(lines[a].tolist(), lines[b].tolist()) for a, b in zip(i, j)])
+    assert (repeated_lines.edits_of_one_shift(bags, i, j) >= exact).all()
+    assert (bags.shared(i, j) == [np.isin(lines[b], lines[a]).sum() for a, b in zip(i, j)]).all()
+
+
+def test_unlinked_rows_are_compared_once_with_each_group():
+    """Comparing cells one after another would take as many calls as there are cells."""
+    cell, group, calls = np.repeat(np.arange(500), 20), np.tile(np.arange(20) % 2, 500), []
+
+    def linked(i, j):
+        calls.append(len(i))
+        return group[i] == group[j]
+
+    i, j = grouping.spanning_links(cell, linked)
+    assert len(i) == 500 * 18 and (cell[i] == cell[j]).all() and (group[i] == group[j]).all()
+    assert len(calls) <= 20
+
 
 @pytest.mark.parametrize("block", [32_000_000, 200])
 def test_passages_equal_all_windows(spark, monkeypatch, block):
