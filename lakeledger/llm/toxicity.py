@@ -189,42 +189,57 @@ def fit_network(inputs: np.ndarray, places: np.ndarray, toxic: np.ndarray, steps
     return net
 
 
-def evidence(text: np.ndarray, bucket: np.ndarray, toxic: np.ndarray, prior: float = 2.0) -> np.ndarray:
-    """Log odds that a toxic text rather than a clean one holds something of each bucket."""
+def seen_in(text: np.ndarray, bucket: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """In how many clean and how many toxic texts something of each bucket occurs."""
     seen = np.unique(text * BUCKETS + bucket)
     is_toxic = toxic[seen // BUCKETS]
-    share = [(np.bincount(seen[is_toxic == c] % BUCKETS, minlength=BUCKETS) + prior) / (np.count_nonzero(toxic == c) + 2 * prior)
-             for c in (False, True)]
-    expected = np.log((prior / (np.count_nonzero(toxic) + 2 * prior)) / (prior / (np.count_nonzero(~toxic) + 2 * prior)))
-    return (np.log(share[1] / share[0]) - expected).astype(np.float32)
+    return np.stack([np.bincount(seen[is_toxic == c] % BUCKETS, minlength=BUCKETS) for c in (False, True)])
 
 
-def _read_texts(texts: list[str]) -> tuple[np.ndarray, Spelled]:
-    data, bounds = W.text_bytes(pa.array(texts, pa.string()))
-    found = W.words_of(data, bounds, W.ALNUM)
-    return found.row, spell(found)
+def evidence(seen: np.ndarray, toxic: np.ndarray, prior: float = 2.0) -> np.ndarray:
+    """Log odds that a toxic text rather than a clean one holds something of each bucket."""
+    share = [(seen[int(c)] + prior) / (np.count_nonzero(toxic == c) + 2 * prior) for c in (False, True)]
+    expected = np.log((prior / (np.count_nonzero(toxic) + 2 * prior)) / (prior / (np.count_nonzero(~toxic) + 2 * prior)))
+    return (np.log(share[1] / share[0]) - expected).astype(np.float32)
 
 
 def weigh(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Evidence of words and of runs of bytes."""
-    row, spelled = _read_texts(texts)
-    text = np.repeat(np.arange(len(row) - 1), np.diff(row))
-    runs = np.diff(spelled.bounds)[spelled.which]
-    at = np.arange(runs.sum()) + np.repeat(spelled.bounds[spelled.which] - (np.cumsum(runs) - runs), runs)
-    return (evidence(text, spelled.word[spelled.which], toxic),
-            evidence(np.repeat(text, runs), spelled.runs[at], toxic))
+    """Evidence of words and of runs of bytes, counted over a few texts at a time."""
+    words, parts = (np.zeros((2, BUCKETS), np.int64) for _ in range(2))
+    for first, last, found in W.slices(pa.array(texts, pa.string()), W.ALNUM):
+        spelled, own = spell(found), toxic[first:last]
+        text = np.repeat(np.arange(last - first), np.diff(found.row))
+        runs = np.diff(spelled.bounds)[spelled.which]
+        at = np.arange(runs.sum()) + np.repeat(spelled.bounds[spelled.which] - (np.cumsum(runs) - runs), runs)
+        words += seen_in(text, spelled.word[spelled.which], own)
+        parts += seen_in(np.repeat(text, runs), spelled.runs[at], own)
+    return evidence(words, toxic), evidence(parts, toxic)
+
+
+def strongest_windows(texts: list[str], of_word: np.ndarray, of_run: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(inputs, places, text)`` of the window with the strongest signs in each text with words."""
+    inputs, places, rows, size = [], [], [], 0
+    for first, _, found in W.slices(pa.array(texts, pa.string()), W.ALNUM):
+        spelled = spell(found)
+        own = word_inputs(of_word, of_run, spelled)
+        text, at = windows(found.row, spelled.which, len(own) - 1)
+        signs = np.maximum(own[:, 1], own[:, 2])[at].max(axis=1)
+        order = np.lexsort((-signs, text))
+        best = order[np.unique(text[order], return_index=True)[1]]
+        used, which = np.unique(at[best], return_inverse=True)
+        # Places beyond a text share one last row, whichever slice they are in.
+        places.append(np.where(at[best] == len(own) - 1, -1, which.reshape(-1, WINDOW) + size))
+        inputs.append(own[used])
+        rows.append(text[best] + first)
+        size += len(used)
+    every = np.concatenate(places)
+    return (np.concatenate([*inputs, np.zeros((1, INPUTS), np.float32)]), np.where(every < 0, size, every), np.concatenate(rows))
 
 
 def fit(texts: list[str], toxic: np.ndarray) -> Model:
     """Fits the network on half of the texts with words weighed on the other; then weighs on all."""
-    row, spelled = _read_texts(texts[1::2])
-    inputs = word_inputs(*weigh(texts[::2], toxic[::2]), spelled)
-    text, places = windows(row, spelled.which, len(inputs) - 1)
-    # Of each text, the window with the strongest signs stands for its label.
-    signs = np.maximum(inputs[:, 1], inputs[:, 2])[places].max(axis=1)
-    order = np.lexsort((-signs, text))
-    best = order[np.unique(text[order], return_index=True)[1]]
-    net = fit_network(inputs, places[best], toxic[1::2][text[best]].astype(np.float32))
+    inputs, places, text = strongest_windows(texts[1::2], *weigh(texts[::2], toxic[::2]))
+    net = fit_network(inputs, places, toxic[1::2][text].astype(np.float32))
     return Model(*weigh(texts, toxic), net)
 
 
