@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from lakeledger.spec import ACCOUNTS, BRANCHES, CUSTOMERS
 from lakeledger.streaming import bronze, refresh, silver, storage
@@ -62,3 +66,28 @@ def test_headers_are_found_without_reading_the_rows(spark, tmp_path):
     found = bronze.file_headers(spark, [f"file:{tmp_path}/a b.csv", f"file:{tmp_path}/empty.csv"])
     assert found == {f"file:{tmp_path}/a b.csv": ["id", "first, last"]}
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+
+
+def test_days_in_paths_are_found_without_patterns(spark):
+    # Paths made up for this test.
+    folders = ["2024/01/02", "2024/02/30", "2024/1/02", "2024/01/2 ", "2024/01/2T", "2024-01-02", " 024/01/02", "+024/01/02",
+               "2024/01/02/x", "x2024/01/02", "2024/13/01", "1999/12/31", "x", "2024/01"]
+    paths = [f"file:/data/landing/{f}/a.csv" for f in folders] + ["a.csv", "", "2024/01/02/a.csv", "/2024/01/02/", None]
+
+    def plain(path):
+        found = re.search(r"(?:^|/)(\d{4}/\d{2}/\d{2})/[^/]*$", path or "")
+        try:
+            return found and datetime.strptime(found[1], "%Y/%m/%d").date()
+        except ValueError:
+            return None
+
+    days = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "i int, path string").select("i", bronze.day_in_path(F.col("path")).alias("day"))
+    assert [r.day for r in days.orderBy("i").collect()] == [plain(p) for p in paths]
+
+
+def test_lines_are_read_without_patterns(spark, wh):
+    path = land(spark, wh, BRANCHES, 1, "branch_id,branch_name,region\n1,a,EMEA\n")
+    names = ["branch_id", "branch_name", "region"]
+    read = bronze.read_with_header(spark, [path], names, names)
+    assert "regexp" not in read._jdf.queryExecution().optimizedPlan().toString()
+    assert [r[:4] for r in read.collect()] == [("1", "a", "EMEA", None)]
